@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescore.plans import marts
+from zonescore.plans import marts, reports
 from zonescore.sources.tables import read_table
 
 
@@ -75,3 +75,41 @@ def zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_rating_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.cell_rating_iqr(_staged(spark, data_dir))
+
+
+# Reports ------------------------------------------------------------------
+
+DEFAULT_DRILLDOWN_LABELS = ("Zone_001", "Zone_010", "Zone_100")
+
+
+def score_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.score_map(_zones(spark, data_dir))
+
+
+def top_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return reports.top_zones(_zones(spark, data_dir), k)
+
+
+def opportunity_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return reports.opportunity_zones(_zones(spark, data_dir), k)
+
+
+def delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delivery_coverage(_staged(spark, data_dir), _zones(spark, data_dir))
+
+
+def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_profile(_zones(spark, data_dir))
+
+
+def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_density(_zones(spark, data_dir))
+
+
+def top_places_in_zone(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return reports.top_places_in_zone(place_points(spark, data_dir), k)
+
+
+def zone_drilldown(spark: SparkSession, data_dir: str,
+                   labels: tuple[str, ...] = DEFAULT_DRILLDOWN_LABELS) -> DataFrame:
+    return reports.zone_drilldown(_zones(spark, data_dir), labels)

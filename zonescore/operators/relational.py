@@ -32,28 +32,48 @@ def earliest_per_key(df: DataFrame, key: str, ts: str = "inserted_at", tie: str
     return keep_first_per_key(df, [key], [F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last()])
 
 
-def dense_index(df: DataFrame, key: str, out: str = "index", prefix_len: int = 7) -> DataFrame:
-    """Number rows 1..N in ascending ``key`` order without a single-task window.
-
-    ``key`` must be unique and non-NULL.  Rows are bucketed by the first
-    ``prefix_len`` characters of the key, an order-preserving function, so
-    each bucket is numbered within its own task.  Bucket sizes are counted,
-    turned into running offsets over that small table and added back.  For
-    grid cell ids the default prefix groups 16 grid columns, which bounds the
-    number of buckets by the grid's extent (a few thousand for the whole
-    Earth), so the offsets table is broadcast safely.
+def global_row_number(df: DataFrame, order: Sequence[Column], buckets: Sequence[tuple[Column, bool]],
+                      out: str = "index", broadcast_offsets: bool = False) -> DataFrame:
+    """Number rows 1..N in ``order`` without moving them all to one task.
+
+    ``buckets`` is a coarsening of the order: (expression, descending) pairs
+    whose values never decrease (or, for descending ones, never increase)
+    along ``order``.  Each bucket is numbered within its own task; bucket
+    sizes are counted, turned into running offsets over that small table and
+    added back.  ``order`` must be total (end it with a unique column) for
+    the numbering to be deterministic.
     """
-    b = df.withColumn("_bucket", F.substring(F.col(key), 1, prefix_len))
-    offsets = (b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    names = [f"_bucket{i}" for i in range(len(buckets))]
+    b = df
+    for name, (expr, _) in zip(names, buckets):
+        b = b.withColumn(name, expr)
+    bucket_order = [F.col(n).desc_nulls_last() if desc else F.col(n).asc_nulls_first()
+                    for n, (_, desc) in zip(names, buckets)]
+    offsets = (b.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
                 .withColumn("_offset", F.coalesce(
-                    F.sum("_n").over(Window.orderBy("_bucket")
+                    F.sum("_n").over(Window.orderBy(*bucket_order)
                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                 .drop("_n"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key).asc()))
+    if broadcast_offsets:
+        offsets = F.broadcast(offsets)
+    local = F.row_number().over(Window.partitionBy(*names).orderBy(*order))
     return (b.withColumn("_local", local)
-             .join(F.broadcast(offsets), "_bucket")
+             .join(offsets, names)
              .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-             .drop("_bucket", "_local", "_offset"))
+             .drop(*names, "_local", "_offset"))
+
+
+def dense_index(df: DataFrame, key: str, out: str = "index", prefix_len: int = 7) -> DataFrame:
+    """Number rows 1..N in ascending ``key`` order (``key`` unique, non-NULL).
+
+    Buckets are the first ``prefix_len`` characters of the key, an
+    order-preserving function.  For grid cell ids the default prefix groups
+    16 grid columns, so the number of buckets is bounded by the grid's
+    extent (a few thousand for the whole Earth) and the offsets table is
+    broadcast safely.
+    """
+    return global_row_number(df, [F.col(key).asc()], [(F.substring(F.col(key), 1, prefix_len), False)],
+                             out, broadcast_offsets=True)
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
