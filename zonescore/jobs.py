@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescore.plans import marts, reports
+from zonescore.plans import ingest, marts, reports
+from zonescore.sources import responses as responses_source
 from zonescore.sources.tables import read_table
 
 
@@ -113,3 +114,41 @@ def top_places_in_zone(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 def zone_drilldown(spark: SparkSession, data_dir: str,
                    labels: tuple[str, ...] = DEFAULT_DRILLDOWN_LABELS) -> DataFrame:
     return reports.zone_drilldown(_zones(spark, data_dir), labels)
+
+
+# Response decoding and ingest ---------------------------------------------
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses_source.read_responses(read_table(spark, data_dir, "search_responses"))
+
+
+def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.triage_responses(read_table(spark, data_dir, "search_responses"))
+
+
+def explode_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.explode_places(read_table(spark, data_dir, "search_responses"))
+
+
+def rejected_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.rejected_places(explode_places(spark, data_dir))
+
+
+def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.response_status_summary(read_table(spark, data_dir, "search_responses"))
+
+
+def latest_response_per_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.latest_response_per_probe(read_table(spark, data_dir, "search_responses"))
+
+
+def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sighting rows a run over the whole response log appends (not written here)."""
+    return ingest.new_sightings(explode_places(spark, data_dir),
+                                read_table(spark, data_dir, "place_sightings"), ingest.load_time_now())
+
+
+def ingest_cell_contours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contour rows a run over the whole response log appends (not written here)."""
+    return ingest.new_contours(explode_places(spark, data_dir),
+                               read_table(spark, data_dir, "cell_contours"), ingest.load_time_now())
