@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescore.plans import ingest, marts, reports
+from zonescore.plans import audit, ingest, marts, reports
 from zonescore.sources import responses as responses_source
 from zonescore.sources.tables import read_table
 
@@ -152,3 +152,22 @@ def ingest_cell_contours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contour rows a run over the whole response log appends (not written here)."""
     return ingest.new_contours(explode_places(spark, data_dir),
                                read_table(spark, data_dir, "cell_contours"), ingest.load_time_now())
+
+
+# Audits -------------------------------------------------------------------
+
+def raw_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.raw_load_audit(read_table(spark, data_dir, "place_sightings"))
+
+
+def contour_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.contour_coverage_gaps(_staged(spark, data_dir), read_table(spark, data_dir, "cell_contours"))
+
+
+def orphan_contours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.orphan_contours(read_table(spark, data_dir, "cell_contours"), _staged(spark, data_dir))
+
+
+def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.validate_raw_tables(read_table(spark, data_dir, "place_sightings"),
+                                     read_table(spark, data_dir, "cell_contours"))
