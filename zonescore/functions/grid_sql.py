@@ -48,3 +48,27 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
          f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
     return f"({2 * EARTH_RADIUS_M!r} * asin(sqrt(least(1.0, {a}))))"
+
+
+def corners_sql(hex_id: str, edge_m: float = DEFAULT_EDGE_M,
+                parallel_deg: float = DEFAULT_PARALLEL_DEG) -> str:
+    """SQL list of the six [lon, lat] corners of a cell."""
+    cos0 = math.cos(math.radians(parallel_deg))
+    x = f"(({cell_q_sql(hex_id)} + {cell_r_sql(hex_id)} / 2.0) * {edge_m * math.sqrt(3.0)!r})"
+    y = f"({cell_r_sql(hex_id)} * {1.5 * edge_m!r})"
+    pairs = []
+    for i in range(6):
+        a = math.radians(30.0 + 60.0 * i)
+        cx = f"({x} + {edge_m * math.cos(a)!r})"
+        cy = f"({y} + {edge_m * math.sin(a)!r})"
+        pairs.append(f"[degrees({cx} / {EARTH_RADIUS_M * cos0!r}), degrees(asin({cy} * {cos0 / EARTH_RADIUS_M!r}))]")
+    return "[" + ", ".join(pairs) + "]"
+
+
+def point_in_ring_sql(lat: str, lon: str, ring: str) -> str:
+    """Even-odd test of (lat, lon) against a list of {lat, lon} structs (1-based lists)."""
+    nxt = f"{ring}[(i % len({ring})) + 1]"
+    cur = f"{ring}[i]"
+    cond = (f"(({cur}.lat > {lat}) != ({nxt}.lat > {lat})) AND "
+            f"({lon} < ({nxt}.lon - {cur}.lon) * ({lat} - {cur}.lat) / ({nxt}.lat - {cur}.lat) + {cur}.lon)")
+    return f"(len(list_filter(range(1, len({ring}) + 1), lambda i: {cond})) % 2 = 1)"

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonescore.plans import audit, ingest, marts, reports
+from zonescore.operators import polygons
+from zonescore.plans import areas, audit, ingest, marts, reports
 from zonescore.sources import responses as responses_source
 from zonescore.sources.tables import read_table
 
@@ -171,3 +172,48 @@ def orphan_contours(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.validate_raw_tables(read_table(spark, data_dir, "place_sightings"),
                                      read_table(spark, data_dir, "cell_contours"))
+
+
+# Grid and study areas -----------------------------------------------------
+
+def _rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polygons.build_polygons(read_table(spark, data_dir, "search_areas"))[0]
+
+
+def build_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rings(spark, data_dir)
+
+
+def cover_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return polygons.cover_polygons(_rings(spark, data_dir))[0]
+
+
+def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.cell_centers(read_table(spark, data_dir, "place_sightings"))
+
+
+def cell_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.cell_boundaries(read_table(spark, data_dir, "place_sightings"))
+
+
+def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.assign_cells(read_table(spark, data_dir, "place_catalogue"))
+
+
+def place_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.place_in_areas(_rings(spark, data_dir), _staged(spark, data_dir))
+
+
+def unseen_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.unseen_places(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"),
+                               read_table(spark, data_dir, "place_sightings"))
+
+
+def area_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.area_zone_summary(read_table(spark, data_dir, "search_areas"), _rings(spark, data_dir),
+                                   _zones(spark, data_dir))
+
+
+def area_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.area_zone_scores(_rings(spark, data_dir), _staged(spark, data_dir),
+                                  _staged_cells(spark, data_dir))

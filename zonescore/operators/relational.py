@@ -33,7 +33,8 @@ def earliest_per_key(df: DataFrame, key: str, ts: str = "inserted_at", tie: str
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], buckets: Sequence[tuple[Column, bool]],
-                      out: str = "index", broadcast_offsets: bool = False) -> DataFrame:
+                      out: str = "index", broadcast_offsets: bool = False,
+                      within: Sequence[str] = ()) -> DataFrame:
     """Number rows 1..N in ``order`` without moving them all to one task.
 
     ``buckets`` is a coarsening of the order: (expression, descending) pairs
@@ -41,29 +42,32 @@ def global_row_number(df: DataFrame, order: Sequence[Column], buckets: Sequence[
     along ``order``.  Each bucket is numbered within its own task; bucket
     sizes are counted, turned into running offsets over that small table and
     added back.  ``order`` must be total (end it with a unique column) for
-    the numbering to be deterministic.
+    the numbering to be deterministic.  With ``within`` the numbering
+    restarts at 1 in every group of those columns.
     """
+    within = list(within)
     names = [f"_bucket{i}" for i in range(len(buckets))]
     b = df
     for name, (expr, _) in zip(names, buckets):
         b = b.withColumn(name, expr)
     bucket_order = [F.col(n).desc_nulls_last() if desc else F.col(n).asc_nulls_first()
                     for n, (_, desc) in zip(names, buckets)]
-    offsets = (b.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*within).orderBy(*bucket_order) if within else Window.orderBy(*bucket_order)
+    offsets = (b.groupBy(*within, *names).agg(F.count(F.lit(1)).alias("_n"))
                 .withColumn("_offset", F.coalesce(
-                    F.sum("_n").over(Window.orderBy(*bucket_order)
-                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                    F.sum("_n").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                 .drop("_n"))
     if broadcast_offsets:
         offsets = F.broadcast(offsets)
-    local = F.row_number().over(Window.partitionBy(*names).orderBy(*order))
+    local = F.row_number().over(Window.partitionBy(*within, *names).orderBy(*order))
     return (b.withColumn("_local", local)
-             .join(offsets, names)
+             .join(offsets, within + names)
              .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
              .drop(*names, "_local", "_offset"))
 
 
-def dense_index(df: DataFrame, key: str, out: str = "index", prefix_len: int = 7) -> DataFrame:
+def dense_index(df: DataFrame, key: str, out: str = "index", prefix_len: int = 7,
+                within: Sequence[str] = ()) -> DataFrame:
     """Number rows 1..N in ascending ``key`` order (``key`` unique, non-NULL).
 
     Buckets are the first ``prefix_len`` characters of the key, an
@@ -73,7 +77,19 @@ def dense_index(df: DataFrame, key: str, out: str = "index", prefix_len: int = 7
     broadcast safely.
     """
     return global_row_number(df, [F.col(key).asc()], [(F.substring(F.col(key), 1, prefix_len), False)],
-                             out, broadcast_offsets=True)
+                             out, broadcast_offsets=not within, within=within)
+
+
+def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Attach per-group statistics (one row per ``by`` group) to every row.
+
+    With no ``by`` the statistics are a single global row, broadcast.  With
+    groups the join is an ordinary equi-join that adaptive execution
+    broadcasts when the statistics table turns out small.
+    """
+    if not by:
+        return attach_row(df, stats)
+    return df.join(stats, list(by))
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -16,13 +16,13 @@ rebuilt in full rather than incrementally.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescore.functions import scoring
-from zonescore.operators.relational import (attach_row, dense_index, earliest_per_key,
+from zonescore.operators.relational import (attach_row, attach_stats, dense_index, earliest_per_key,
                                             latest_per_key)
 
 STAGED_PLACE_COLUMNS = ["id", "id_location", "latitude", "longitude", "rating", "userratingcount",
@@ -71,7 +71,8 @@ def place_metrics(staged: DataFrame, strength: float = scoring.RATING_PRIOR_STRE
 
 
 def cell_kpis(staged: DataFrame, rating_strength: float = scoring.RATING_PRIOR_STRENGTH,
-              share_strength: float = scoring.SHARE_PRIOR_STRENGTH, materialize: bool = True) -> DataFrame:
+              share_strength: float = scoring.SHARE_PRIOR_STRENGTH, materialize: bool = True,
+              by: Sequence[str] = ()) -> DataFrame:
     """Density, popularity, rating and delivery KPIs per cell of staged places.
 
     The mean shrunk rating of a cell is linear in the global prior p:
@@ -83,13 +84,16 @@ def cell_kpis(staged: DataFrame, rating_strength: float = scoring.RATING_PRIOR_S
     With ``materialize`` the per-cell table is checkpointed to the session's
     checkpoint folder, so the priors, moments, bounds and index computed from
     it later read that small table instead of re-running the place pipeline.
+    With ``by`` every group of those columns is an independent population
+    with its own priors, and the groups lead the output columns.
     """
+    by = list(by)
     m = float(rating_strength)
     x = F.col("rating")
     n = F.col("userratingcount").cast("double")
     both = x.isNotNull() & n.isNotNull()
     denom = F.nullif(n + F.lit(m), F.lit(0.0))
-    per_cell = staged.groupBy("hex_id").agg(
+    per_cell = staged.groupBy(*by, "hex_id").agg(
         F.count(F.lit(1)).alias("count_places"),
         F.sum(F.col("userratingcount").cast("long")).alias("sum_user_ratings"),
         F.avg("userratingcount").alias("avg_votes_place"),
@@ -104,9 +108,9 @@ def cell_kpis(staged: DataFrame, rating_strength: float = scoring.RATING_PRIOR_S
     )
     if materialize:
         per_cell = per_cell.checkpoint(eager=True)
-    priors = per_cell.agg((F.sum("_rating_sum") / F.sum("_rating_n")).alias("_rating_prior"),
-                          F.avg("share_delivery").alias("_share_prior"))
-    out = (attach_row(per_cell, priors)
+    priors = per_cell.groupBy(*by).agg((F.sum("_rating_sum") / F.sum("_rating_n")).alias("_rating_prior"),
+                                       F.avg("share_delivery").alias("_share_prior"))
+    out = (attach_stats(per_cell, priors, by)
            .withColumn("bayesian_avg_rating",
                        F.when(F.col("_shrunk_n") > 0,
                               (F.col("_data_part") + F.col("_rating_prior") * F.col("_prior_part"))
@@ -114,7 +118,7 @@ def cell_kpis(staged: DataFrame, rating_strength: float = scoring.RATING_PRIOR_S
            .withColumn("iqr_rating", F.col("_quartiles")[1] - F.col("_quartiles")[0])
            .withColumn("bayesian_share_delivery",
                        scoring.shrink("share_delivery", "count_places", "_share_prior", share_strength)))
-    return out.select(*KPI_COLUMNS)
+    return out.select(*by, *KPI_COLUMNS)
 
 
 def cell_kpis_from_metrics(metrics: DataFrame, share_strength: float = scoring.SHARE_PRIOR_STRENGTH,
@@ -168,13 +172,14 @@ def zone_labels(kpis: DataFrame, prefix: str = "Zone_", width: int = 3,
 
 
 def score_cells(kpis: DataFrame, weights: Mapping[str, float] | None = None,
-                prefix: str = "Zone_", width: int = 3) -> DataFrame:
+                prefix: str = "Zone_", width: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """Index, label, z-scores, composite and scaled score of every KPI row.
 
-    Moments and bounds are taken over all cells given, whether or not a
-    contour is stored for them later.
+    Moments and bounds are taken over all cells given (per ``by`` group),
+    whether or not a contour is stored for them later.
     """
-    weights = dict(weights or scoring.DEFAULT_WEIGHTS)
+    by = list(by)
+    weights = dict(scoring.DEFAULT_WEIGHTS if weights is None else weights)
     k = with_log_votes(kpis)
     moments = {}
     aggs = []
@@ -182,19 +187,20 @@ def score_cells(kpis: DataFrame, weights: Mapping[str, float] | None = None,
         v = F.col(feature).cast("double")
         aggs += [F.avg(v).alias(f"_mu_{z}"), F.stddev_pop(v).alias(f"_sd_{z}")]
         moments[z] = (f"_mu_{z}", f"_sd_{z}")
-    k = attach_row(k, k.agg(*aggs))
+    k = attach_stats(k, k.groupBy(*by).agg(*aggs), by)
     for z, feature in scoring.FEATURES.items():
         mu, sd = moments[z]
         k = k.withColumn(z, scoring.zscore(F.col(feature).cast("double"), mu, sd))
     k = k.withColumn("competitive_rating", scoring.composite(weights))
     k = k.drop(*[c for pair in moments.values() for c in pair])
-    bounds = k.agg(F.min("competitive_rating").alias("_lo"), F.max("competitive_rating").alias("_hi"))
-    k = (attach_row(k, bounds)
+    bounds = k.groupBy(*by).agg(F.min("competitive_rating").alias("_lo"),
+                                F.max("competitive_rating").alias("_hi"))
+    k = (attach_stats(k, bounds, by)
          .withColumn("competitive_scaled_rating", scoring.scale_0_100("competitive_rating", "_lo", "_hi"))
          .drop("_lo", "_hi"))
-    k = dense_index(k, "hex_id", "hex_index")
+    k = dense_index(k, "hex_id", "hex_index", within=by)
     k = k.withColumn("zone_label", scoring.zone_label("hex_index", prefix, width))
-    return k.select(*ZONE_COLUMNS[:-1])
+    return k.select(*by, *ZONE_COLUMNS[:-1])
 
 
 def score_bounds(scored: DataFrame) -> DataFrame:
@@ -204,11 +210,11 @@ def score_bounds(scored: DataFrame) -> DataFrame:
 
 
 def zone_scores(kpis: DataFrame, staged_cells: DataFrame, weights: Mapping[str, float] | None = None,
-                prefix: str = "Zone_", width: int = 3) -> DataFrame:
+                prefix: str = "Zone_", width: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """The zone table: scored cells that have a stored contour, with the contour."""
-    scored = score_cells(kpis, weights, prefix, width)
+    scored = score_cells(kpis, weights, prefix, width, by)
     return scored.join(staged_cells.select("hex_id", "hex_contour"), "hex_id", "inner") \
-        .select(*ZONE_COLUMNS)
+        .select(*by, *ZONE_COLUMNS)
 
 
 def place_points(staged: DataFrame, zones: DataFrame) -> DataFrame:
