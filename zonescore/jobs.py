@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonescore.operators import polygons
-from zonescore.plans import areas, audit, ingest, marts, reports
+from zonescore.plans import areas, audit, ingest, marts, reports, search
 from zonescore.sources import responses as responses_source
 from zonescore.sources.tables import read_table
 
@@ -217,3 +217,28 @@ def area_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.area_zone_scores(_rings(spark, data_dir), _staged(spark, data_dir),
                                   _staged_cells(spark, data_dir))
+
+
+# Search -------------------------------------------------------------------
+
+def nearby_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.nearby_search(read_table(spark, data_dir, "probe_requests"),
+                                read_table(spark, data_dir, "place_catalogue"))
+
+
+def search_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.search_saturation(read_table(spark, data_dir, "probe_requests"),
+                                    read_table(spark, data_dir, "place_catalogue"))
+
+
+def sweep_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.sweep_area(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"))
+
+
+def competitor_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.competitor_density(_staged(spark, data_dir))
+
+
+def catalogue_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.catalogue_zone_scores(read_table(spark, data_dir, "place_catalogue"),
+                                        _staged_cells(spark, data_dir))
