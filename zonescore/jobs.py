@@ -7,10 +7,13 @@ The jobs read the whole tables and leave planning to Catalyst; the
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonescore.operators import polygons
-from zonescore.plans import areas, audit, ingest, marts, reports, search
+from zonescore.plans import areas, audit, history, ingest, marts, reports, search
 from zonescore.sources import responses as responses_source
 from zonescore.sources.tables import read_table
 
@@ -242,3 +245,51 @@ def competitor_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.catalogue_zone_scores(read_table(spark, data_dir, "place_catalogue"),
                                         _staged_cells(spark, data_dir))
+
+
+# Scores through time, re-weighting, incremental merges ---------------------
+
+def zone_scores_as_of(spark: SparkSession, data_dir: str,
+                      moment: dt.datetime = history.AS_OF_DEFAULT) -> DataFrame:
+    return history.zone_scores_as_of(read_table(spark, data_dir, "place_sightings"),
+                                     read_table(spark, data_dir, "cell_contours"), moment)
+
+
+def zone_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.zone_score_history(read_table(spark, data_dir, "place_sightings"),
+                                      read_table(spark, data_dir, "cell_contours"))
+
+
+def zone_score_changes(spark: SparkSession, data_dir: str,
+                       moments: tuple[dt.datetime, dt.datetime] = history.CHANGES_DEFAULT) -> DataFrame:
+    return history.zone_score_changes(read_table(spark, data_dir, "place_sightings"),
+                                      read_table(spark, data_dir, "cell_contours"), *moments)
+
+
+def rescore_with_weights(spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None,
+                         rating_strength: float = 54, share_strength: float = 11) -> DataFrame:
+    return history.rescore_with_weights(_staged(spark, data_dir), _staged_cells(spark, data_dir), weights,
+                                        rating_strength, share_strength)
+
+
+def place_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.place_rating_trend(read_table(spark, data_dir, "place_sightings"))
+
+
+def _split_at(log: DataFrame, batch_after_id: int | None) -> tuple[DataFrame, DataFrame]:
+    """Rows up to the high-water mark, and the newer batch.  Without a mark the
+    newest fifth of the id range is treated as the batch."""
+    if batch_after_id is None:
+        top = log.agg(F.max("id")).first()[0] or 0
+        batch_after_id = int(top * 0.8)
+    return log.filter(F.col("id") <= batch_after_id), log.filter(F.col("id") > batch_after_id)
+
+
+def merge_staged_places(spark: SparkSession, data_dir: str, batch_after_id: int | None = None) -> DataFrame:
+    old, batch = _split_at(read_table(spark, data_dir, "place_sightings"), batch_after_id)
+    return history.merge_staged_places(marts.stage_places(old), batch)
+
+
+def merge_staged_cells(spark: SparkSession, data_dir: str, batch_after_id: int | None = None) -> DataFrame:
+    old, batch = _split_at(read_table(spark, data_dir, "cell_contours"), batch_after_id)
+    return history.merge_staged_cells(marts.stage_cells(old), batch)

@@ -211,9 +211,14 @@ def score_bounds(scored: DataFrame) -> DataFrame:
 
 def zone_scores(kpis: DataFrame, staged_cells: DataFrame, weights: Mapping[str, float] | None = None,
                 prefix: str = "Zone_", width: int = 3, by: Sequence[str] = ()) -> DataFrame:
-    """The zone table: scored cells that have a stored contour, with the contour."""
+    """The zone table: scored cells that have a stored contour, with the contour.
+
+    ``staged_cells`` is joined on ``hex_id`` plus those ``by`` columns it
+    carries, so contours may be shared by all groups or given per group.
+    """
     scored = score_cells(kpis, weights, prefix, width, by)
-    return scored.join(staged_cells.select("hex_id", "hex_contour"), "hex_id", "inner") \
+    contour_keys = [c for c in by if c in staged_cells.columns] + ["hex_id"]
+    return scored.join(staged_cells.select(*contour_keys, "hex_contour"), contour_keys, "inner") \
         .select(*by, *ZONE_COLUMNS)
 
 

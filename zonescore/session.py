@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job wants whatever the cluster: adaptive execution (coalescing,
-# skew-join splitting) and a fixed session time zone, since every stored
-# timestamp is zone-less.
+# skew-join splitting), a fixed session time zone, since every stored
+# timestamp is zone-less, and a union that does not claim its inputs' hash
+# partitioning (with adaptive coalescing the inputs' partitions need not line
+# up, and a window above such a union then misses rows of the same key).
 JOB_SETTINGS = {
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
