@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.operators import polygons
-from zonescore.plans import areas, audit, history, ingest, marts, reports, search
+from zonescore.plans import (areas, audit, chains, history, ingest, marts, neighbourhood, reports, search,
+                             sketches)
+from zonescore.session import scratch_dir
+from zonescore.sources import export
 from zonescore.sources import responses as responses_source
 from zonescore.sources.tables import read_table
 
@@ -293,3 +296,39 @@ def merge_staged_places(spark: SparkSession, data_dir: str, batch_after_id: int
 def merge_staged_cells(spark: SparkSession, data_dir: str, batch_after_id: int | None = None) -> DataFrame:
     old, batch = _split_at(read_table(spark, data_dir, "cell_contours"), batch_after_id)
     return history.merge_staged_cells(marts.stage_cells(old), batch)
+
+
+# Neighbourhoods, chains, sketches and export ---------------------------------
+
+def zone_neighbourhood_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbourhood.zone_neighbourhood_score(_zones(spark, data_dir))
+
+
+def hotspot_regions(spark: SparkSession, data_dir: str,
+                    threshold: float = neighbourhood.HOTSPOT_THRESHOLD) -> DataFrame:
+    return neighbourhood.hotspot_regions(_zones(spark, data_dir), threshold)
+
+
+def chain_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chains.chain_presence(_staged(spark, data_dir))
+
+
+def approx_cell_rating_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_cell_rating_iqr(marts.place_metrics(_staged(spark, data_dir)))
+
+
+def approx_distinct_places_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_places_per_cell(read_table(spark, data_dir, "place_sightings"))
+
+
+def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_score_deciles(_zones(spark, data_dir))
+
+
+def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the zone table as CSV under ``out_dir`` (a new folder in the
+    shared work folder when not given) and return the rows read back from it."""
+    out = out_dir or scratch_dir(spark, "export_csv")
+    zones = _zones(spark, data_dir)
+    export.write_csv(zones, out)
+    return export.read_csv(spark, out, zones.schema)
