@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.operators import polygons
-from zonescore.plans import (areas, audit, chains, history, ingest, marts, neighbourhood, reports, search,
-                             sketches)
+from zonescore.plans import (areas, audit, chains, history, ingest, marts, neighbourhood, pipeline, reports,
+                             search, sketches)
 from zonescore.session import scratch_dir
 from zonescore.sources import export
 from zonescore.sources import responses as responses_source
-from zonescore.sources.tables import read_table
+from zonescore.sources.tables import path_exists, read_table
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,3 +332,31 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     zones = _zones(spark, data_dir)
     export.write_csv(zones, out)
     return export.read_csv(spark, out, zones.schema)
+
+
+# Whole runs -------------------------------------------------------------------
+
+def rebuild_marts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild the six marts from the whole raw logs under ``out_root`` (a new
+    folder in the shared work folder when not given); row count per mart."""
+    return pipeline.rebuild_marts(spark, read_table(spark, data_dir, "place_sightings"),
+                                  read_table(spark, data_dir, "cell_contours"),
+                                  out_root or scratch_dir(spark, "marts"))
+
+
+def area_refresh(spark: SparkSession, data_dir: str, work_root: str | None = None,
+                 run_id: str = "refresh") -> DataFrame:
+    """Sweep the study areas, append to copies of both raw logs, rebuild the marts.
+
+    The stored logs under ``data_dir`` are read-only inputs here: they are
+    copied into ``work_root`` (a new shared folder when not given) and the
+    refresh appends to the copies.
+    """
+    root = work_root or scratch_dir(spark, "area_refresh")
+    for name in ("place_sightings", "cell_contours"):
+        target = f"{root}/raw/{name}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            read_table(spark, data_dir, name).write.mode("overwrite").parquet(target)
+    return pipeline.area_refresh(spark, _rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"),
+                                 f"{root}/raw/place_sightings", f"{root}/raw/cell_contours",
+                                 f"{root}/marts", run_id)

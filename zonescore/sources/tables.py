@@ -108,3 +108,10 @@ def replace_table(df: DataFrame, path: str) -> int:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
