@@ -18,7 +18,9 @@ from zonescore.plans import (areas, audit, chains, history, ingest, marts, neigh
 from zonescore.session import scratch_dir
 from zonescore.sources import export
 from zonescore.sources import responses as responses_source
-from zonescore.sources.tables import path_exists, read_table
+from zonescore.sources import versioned
+from zonescore.sources.tables import PLACE_SIGHTINGS, empty_table, path_exists, read_table, table_path
+from zonescore.streaming import runs
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,3 +362,55 @@ def area_refresh(spark: SparkSession, data_dir: str, work_root: str | None = Non
     return pipeline.area_refresh(spark, _rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"),
                                  f"{root}/raw/place_sightings", f"{root}/raw/cell_contours",
                                  f"{root}/marts", run_id)
+
+
+# Continuous jobs, run here until the stored logs are consumed ----------------
+
+def _drained(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
+    latest = versioned.read_latest(spark, root)
+    return empty if latest is None else latest
+
+
+def stream_stage_places(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    root = work_root or scratch_dir(spark, "stream_stage_places")
+    runs.await_run(runs.stage_places_stream(spark, table_path(data_dir, "place_sightings"), f"{root}/staged",
+                                            f"{root}/checkpoint"))
+    return _drained(spark, f"{root}/staged", marts.stage_places(empty_table(spark, PLACE_SIGHTINGS)))
+
+
+def stream_cell_density(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    root = work_root or scratch_dir(spark, "stream_cell_density")
+    runs.await_run(runs.stage_places_stream(spark, table_path(data_dir, "place_sightings"), f"{root}/staged",
+                                            f"{root}/checkpoint", density_root=f"{root}/density"))
+    return _drained(spark, f"{root}/density", spark.createDataFrame([], "hex_id string, count_places bigint"))
+
+
+def stream_response_outcomes_hourly(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    root = work_root or scratch_dir(spark, "stream_response_outcomes_hourly")
+    runs.await_run(runs.response_outcomes_hourly_stream(spark, table_path(data_dir, "search_responses"),
+                                                        f"{root}/counts", f"{root}/checkpoint"))
+    return _drained(spark, f"{root}/counts",
+                    spark.createDataFrame([], "hour timestamp_ntz, outcome string, responses bigint"))
+
+
+def stream_rejected_places(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    root = work_root or scratch_dir(spark, "stream_rejected_places")
+    runs.await_run(runs.rejected_places_stream(spark, table_path(data_dir, "search_responses"),
+                                               f"{root}/quarantine", f"{root}/checkpoint"))
+    return spark.read.schema("response_seq bigint, position int, reason string, contour_ok boolean") \
+        .parquet(f"{root}/quarantine")
+
+
+def stream_zone_scores(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    root = work_root or scratch_dir(spark, "stream_zone_scores")
+    runs.await_run(runs.zone_scores_stream(spark, table_path(data_dir, "place_sightings"),
+                                           table_path(data_dir, "cell_contours"), f"{root}/out",
+                                           f"{root}/checkpoint"))
+    return versioned.read_latest(spark, f"{root}/out/zones")
+
+
+def ingest_responses_stream(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    root = work_root or scratch_dir(spark, "ingest_responses_stream")
+    runs.await_run(runs.ingest_responses_stream(spark, table_path(data_dir, "search_responses"),
+                                                f"{root}/out", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/out/place_sightings").select(*ingest.SIGHTING_COLUMNS)
