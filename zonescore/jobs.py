@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.operators import polygons
-from zonescore.plans import (areas, audit, chains, history, ingest, marts, neighbourhood, pipeline, reports,
-                             search, sketches)
+from zonescore.plans import (adaptive, areas, audit, chains, history, ingest, marts, neighbourhood, pipeline,
+                             reports, search, sketches)
 from zonescore.session import scratch_dir
 from zonescore.sources import export
 from zonescore.sources import responses as responses_source
@@ -414,3 +414,7 @@ def ingest_responses_stream(spark: SparkSession, data_dir: str, work_root: str |
     runs.await_run(runs.ingest_responses_stream(spark, table_path(data_dir, "search_responses"),
                                                 f"{root}/out", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/out/place_sightings").select(*ingest.SIGHTING_COLUMNS)
+
+
+def adaptive_sweep(spark: SparkSession, data_dir: str, cap: int = 20) -> DataFrame:
+    return adaptive.adaptive_sweep(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"), cap)
