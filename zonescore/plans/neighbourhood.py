@@ -21,17 +21,26 @@ def neighbour_pairs(cells: DataFrame) -> DataFrame:
 
 def zone_neighbourhood_score(zones: DataFrame) -> DataFrame:
     """Per zone: how many of its six neighbours are zones, and the mean scaled
-    score over the zone and those neighbours (NULL scores ignored)."""
-    z = zones.select("hex_id", "competitive_scaled_rating")
-    other = z.select(F.col("hex_id").alias("neighbour"), F.col("competitive_scaled_rating").alias("_ns"))
-    ring = neighbour_pairs(z).join(other, "neighbour").groupBy("hex_id").agg(
-        F.count(F.lit(1)).alias("neighbours"), F.sum("_ns").alias("_sum"), F.count("_ns").alias("_n"))
-    own = F.col("competitive_scaled_rating")
-    total = F.coalesce(F.col("_sum"), F.lit(0.0)) + F.coalesce(own, F.lit(0.0))
-    count = F.coalesce(F.col("_n"), F.lit(0)) + F.when(own.isNotNull(), 1).otherwise(0)
-    return (z.join(ring, "hex_id", "left")
-            .select("hex_id", F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"),
-                    F.when(count > 0, total / count).alias("ring_mean_scaled")))
+    score over the zone and those neighbours (NULL scores ignored).
+
+    One pass: every zone sends its score to itself and to its six
+    neighbouring cells, and the messages are grouped by receiving cell;
+    cells that are not zones themselves are dropped.  A receiving cell gets
+    at most seven messages, so no group grows with the data.
+    """
+    a = grid.id_to_axial("hex_id")
+    q, r = a["q"], a["r"]
+    own = F.struct(F.col("hex_id").alias("to"), F.lit(True).alias("self"))
+    others = F.transform(grid.axial_neighbours(q, r),
+                         lambda n: F.struct(grid.axial_to_id(n["q"], n["r"]).alias("to"), F.lit(False).alias("self")))
+    msgs = zones.select(F.col("competitive_scaled_rating").alias("s"),
+                        F.explode(F.concat(F.array(own), others)).alias("m"))
+    return (msgs.groupBy(F.col("m.to").alias("hex_id"))
+            .agg(F.max(F.col("m.self").cast("int")).alias("_zone"),
+                 F.count(F.when(~F.col("m.self"), F.lit(1))).alias("neighbours"),
+                 F.avg("s").alias("ring_mean_scaled"))
+            .filter(F.col("_zone") == 1)
+            .select("hex_id", F.col("neighbours").cast("long"), "ring_mean_scaled"))
 
 
 def hotspot_regions(zones: DataFrame, threshold: float = HOTSPOT_THRESHOLD) -> DataFrame:
@@ -39,7 +48,7 @@ def hotspot_regions(zones: DataFrame, threshold: float = HOTSPOT_THRESHOLD) -> D
 
     region_id is the smallest hex_id of the set and region_cells its size.
     """
-    hot = zones.filter(F.col("competitive_scaled_rating") >= threshold).select("hex_id")
+    hot = zones.filter(F.col("competitive_scaled_rating") >= threshold).select("hex_id").checkpoint()
     edges = neighbour_pairs(hot).join(hot.select(F.col("hex_id").alias("neighbour")), "neighbour") \
         .select(F.col("hex_id").alias("src"), F.col("neighbour").alias("dst"))
     comp = connected_components(hot.select(F.col("hex_id").alias("node")), edges)
