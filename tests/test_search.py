@@ -51,3 +51,35 @@ def test_cap_binds_and_edges(spark):
     assert [r["place_rank"] for r in got] == list(range(1, 21))
     sat = search.search_saturation(probes, cat).collect()
     assert [(r["probe_id"], r["places_in_range"], r["missed"]) for r in sat] == [(1, 25, 5)]
+
+
+def test_competitor_density_on_a_dense_cluster(spark):
+    """A made-up cluster of places packed into a few metres, a ring of places near the radius
+    and scattered ones, against an all-pairs haversine count."""
+    import numpy as np
+    from zonescore.plans import search
+    rng = np.random.default_rng(11)
+    lat0, lon0 = -12.05, -77.03
+    rows = []
+    for i in range(1500):           # a food court: 1500 places within about 10 m
+        rows.append((lat0 + rng.uniform(-5e-5, 5e-5), lon0 + rng.uniform(-5e-5, 5e-5)))
+    for i in range(300):            # places around 250 m away, both sides of the radius
+        a = rng.uniform(0, 2 * np.pi)
+        d = rng.uniform(245, 255) / 6371008.8
+        rows.append((lat0 + np.degrees(d * np.cos(a)), lon0 + np.degrees(d * np.sin(a)) / np.cos(np.radians(lat0))))
+    for i in range(300):            # scattered over a few kilometres
+        rows.append((lat0 + rng.uniform(-0.02, 0.02), lon0 + rng.uniform(-0.02, 0.02)))
+    rows += rows[:50]               # repeated coordinates
+    data = [(f"p{i}", float(la), float(lo), int(rng.integers(0, 2))) for i, (la, lo) in enumerate(rows)]
+    staged = spark.createDataFrame(data, "id_location string, latitude double, longitude double, hasdelivery int")
+    got = {r["id_location"]: (r["competitors"], r["delivering_competitors"])
+           for r in search.competitor_density(staged).collect()}
+    lat = np.radians([d[1] for d in data])
+    lon = np.radians([d[2] for d in data])
+    dl = np.array([d[3] for d in data])
+    a = (np.sin((lat[:, None] - lat[None, :]) / 2) ** 2
+         + np.cos(lat[:, None]) * np.cos(lat[None, :]) * np.sin((lon[:, None] - lon[None, :]) / 2) ** 2)
+    near = 2 * 6371008.8 * np.arcsin(np.sqrt(np.minimum(1.0, a))) <= 250.0
+    np.fill_diagonal(near, False)
+    want = {d[0]: (int(near[i].sum()), int((near[i] * dl).sum())) for i, d in enumerate(data)}
+    assert got == want
