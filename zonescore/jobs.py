@@ -418,3 +418,33 @@ def ingest_responses_stream(spark: SparkSession, data_dir: str, work_root: str |
 
 def adaptive_sweep(spark: SparkSession, data_dir: str, cap: int = 20) -> DataFrame:
     return adaptive.adaptive_sweep(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"), cap)
+
+
+# Single steps of the marts and the ingest --------------------------------------
+
+def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.dedup_latest(read_table(spark, data_dir, "place_sightings"))
+
+
+def cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.cell_density(_kpis(spark, data_dir))
+
+
+def cell_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.cell_popularity(_kpis(spark, data_dir))
+
+
+def cell_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.cell_ratings(_kpis(spark, data_dir))
+
+
+def cell_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.cell_delivery_share(_kpis(spark, data_dir))
+
+
+def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.flatten_places(explode_places(spark, data_dir))
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.drop_incomplete(explode_places(spark, data_dir))

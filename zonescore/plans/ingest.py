@@ -75,6 +75,20 @@ def explode_places(responses: DataFrame) -> DataFrame:
     )
 
 
+FLAT_COLUMNS = ["response_seq", "position", "id_location", "latitude", "longitude", "rating",
+                "userratingcount", "place_name", "hasdelivery"]
+
+
+def flatten_places(elements: DataFrame) -> DataFrame:
+    """Place elements with the stored field names, without the name's language code."""
+    return elements.select(*FLAT_COLUMNS)
+
+
+def drop_incomplete(elements: DataFrame) -> DataFrame:
+    """Only the flattened elements that can become sightings (id, both coordinates, name)."""
+    return flatten_places(elements.filter(is_complete()))
+
+
 def is_complete(prefix: str = "") -> Column:
     """An element can become a sighting: id, both coordinates and a name (empty strings pass)."""
     cond = F.lit(True)

@@ -68,3 +68,10 @@ INGEST_CELL_CONTOURS_SQL = with_ctes(
               {cell_id_sql('latitude', 'longitude')} AS hex_id
        FROM elements WHERE latitude IS NOT NULL AND longitude IS NOT NULL""",
     decoded=DECODED, elements=ELEMENTS)
+
+_FLAT = ("SELECT response_seq, position, id_location, latitude, longitude, rating, userratingcount, "
+         "place_name, hasdelivery FROM elements")
+FLATTEN_PLACES_SQL = with_ctes(_FLAT, decoded=DECODED, elements=ELEMENTS)
+DROP_INCOMPLETE_SQL = with_ctes(
+    _FLAT + " WHERE id_location IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
+            " AND place_name IS NOT NULL", decoded=DECODED, elements=ELEMENTS)

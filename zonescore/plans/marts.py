@@ -49,6 +49,11 @@ def stage_places(sightings: DataFrame) -> DataFrame:
     return latest.withColumn("hasdelivery", delivery_flag("hasdelivery")).select(*STAGED_PLACE_COLUMNS)
 
 
+def dedup_latest(sightings: DataFrame) -> DataFrame:
+    """Each place's newest raw row, unchanged (NULL time newest, ties to the highest id)."""
+    return latest_per_key(sightings, "id_location")
+
+
 def stage_cells(contours: DataFrame) -> DataFrame:
     """Each cell's oldest contour row (NULL time newest, ties to the lowest id)."""
     return earliest_per_key(contours.select("id", "hex_id", "hex_contour", "inserted_at"), "hex_id") \
@@ -142,6 +147,26 @@ def cell_kpis_from_metrics(metrics: DataFrame, share_strength: float = scoring.S
             .select(*KPI_COLUMNS))
 
 
+def cell_density(kpis: DataFrame) -> DataFrame:
+    """Places per cell, unrated ones included."""
+    return kpis.select("hex_id", "count_places")
+
+
+def cell_popularity(kpis: DataFrame) -> DataFrame:
+    """Total and mean review count per cell."""
+    return kpis.select("hex_id", "sum_user_ratings", "avg_votes_place")
+
+
+def cell_ratings(kpis: DataFrame) -> DataFrame:
+    """Mean raw rating and mean shrunk rating per cell."""
+    return kpis.select("hex_id", "avg_rating", "bayesian_avg_rating")
+
+
+def cell_delivery_share(kpis: DataFrame) -> DataFrame:
+    """Share of a cell's places that deliver (unknown counts as no), raw and shrunk."""
+    return kpis.select("hex_id", "share_delivery", "bayesian_share_delivery")
+
+
 def share_prior(kpis: DataFrame) -> DataFrame:
     """One row: number of cells and the mean per-cell delivery share."""
     return kpis.agg(F.count(F.lit(1)).alias("cells"), F.avg("share_delivery").alias("share_prior"))
