@@ -65,13 +65,13 @@ def adaptive_sweep(rings: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_C
         probes = probes.checkpoint()
         pairs = S.within_radius(probes, binned, _KEY, ("id_location", "latitude", "longitude")).checkpoint()
         hits = pairs.groupBy("area_id", "probe_id").agg(F.count(F.lit(1)).alias("_n"))
-        judged = (probes.join(hits, ["area_id", "probe_id"], "left")
+        classified = (probes.join(hits, ["area_id", "probe_id"], "left")
                   .withColumn("_saturated", F.coalesce(F.col("_n"), F.lit(0)) >= cap)
                   .withColumn("_floor", F.col("radius_m") * 0.5 * COVER_MARGIN < min_radius))
-        kept = judged.filter(~F.col("_saturated") | F.col("_floor")).select(
+        kept = classified.filter(~F.col("_saturated") | F.col("_floor")).select(
             "area_id", "probe_id", (F.col("_saturated") & F.col("_floor")).alias("uncapped"))
         found.append(pairs.join(kept, ["area_id", "probe_id"]))
-        to_split = judged.filter(F.col("_saturated") & ~F.col("_floor")).drop("_n", "_saturated", "_floor")
+        to_split = classified.filter(F.col("_saturated") & ~F.col("_floor")).drop("_n", "_saturated", "_floor")
         if to_split.isEmpty():
             break
         probes = split_probes(to_split)

@@ -66,18 +66,21 @@ def competitor_density(staged: DataFrame, radius_m: float = S.DEFAULT_RADIUS_M,
     cost one candidate) and gathered into ``cell_m`` squares of the grid's
     equal-area projection, each with its totals and the bounding box of its
     points.  Pairs of squares are found with the grid-cell equi-join and
-    judged from their boxes, with distances bounded by the projection's
+    classified from their boxes, with distances bounded by the projection's
     stretch over the pair's latitudes: a square wholly within the radius of
     another adds its totals at once, one wholly outside adds nothing, and
     only pairs straddling the radius compare their points by haversine.  A
     dense cluster therefore costs work per square, not per pair of places.
+    The distinct points feed four branches, so they are checkpointed once
+    rather than re-staged for each.
     """
     x, y = grid.project("latitude", "longitude")
     pts = (staged.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
            .groupBy("latitude", "longitude")
            .agg(F.count(F.lit(1)).alias("_n"), F.sum("hasdelivery").cast("long").alias("_nd"))
            .withColumn("_x", x).withColumn("_y", y)
-           .withColumn("fx", F.floor(F.col("_x") / cell_m)).withColumn("fy", F.floor(F.col("_y") / cell_m)))
+           .withColumn("fx", F.floor(F.col("_x") / cell_m)).withColumn("fy", F.floor(F.col("_y") / cell_m))
+           .checkpoint())
     boxes = pts.groupBy("fx", "fy").agg(
         F.sum("_n").alias("cn"), F.sum("_nd").alias("cnd"),
         F.min("_x").alias("x0"), F.max("_x").alias("x1"), F.min("_y").alias("y0"), F.max("_y").alias("y1"),
@@ -95,10 +98,10 @@ def competitor_density(staged: DataFrame, radius_m: float = S.DEFAULT_RADIUS_M,
     t = F.greatest(_stretch(F.least("lat0", "p_lat0")), _stretch(F.greatest("lat1", "p_lat1")))
     inside = F.hypot(dx_max, dy_max) * t * (1 + 1e-6) + 0.01 <= radius_m
     outside = F.hypot(dx_min, dy_min) / t * (1 - 1e-6) - 0.01 > radius_m
-    judged = near.withColumn("_in", inside).filter(~outside)
-    whole = (judged.filter("_in").groupBy("p_fx", "p_fy")
+    classified = near.withColumn("_in", inside).filter(~outside)
+    whole = (classified.filter("_in").groupBy("p_fx", "p_fy")
              .agg(F.sum("cn").alias("_wn"), F.sum("cnd").alias("_wnd")))
-    straddle = judged.filter(~F.col("_in")).select("p_fx", "p_fy", "fx", "fy")
+    straddle = classified.filter(~F.col("_in")).select("p_fx", "p_fy", "fx", "fy")
     mine = pts.select(F.col("fx").alias("p_fx"), F.col("fy").alias("p_fy"), F.col("latitude").alias("plat"),
                       F.col("longitude").alias("plon"))
     theirs = pts.select("fx", "fy", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "_n", "_nd")
