@@ -14,10 +14,11 @@ def chain_presence(staged: DataFrame, min_places: int = 2) -> DataFrame:
     Names are compared after NFC normalisation, trimming, collapsing inner
     white space and full case folding.  The grouping aggregates partially
     before the shuffle, so a very common name costs one partial row per
-    partition, not one task holding all its places.
+    partition, not one task holding all its places.  Staged places are
+    unique per id_location, so counting rows counts places.
     """
     keyed = staged.select(name_key(F.col("place_name")).alias("name_key"), "id_location", "hex_id", "rating")
     return (keyed.filter(F.col("name_key").isNotNull()).groupBy("name_key")
-            .agg(F.count_distinct("id_location").alias("places"), F.count_distinct("hex_id").alias("cells"),
+            .agg(F.count(F.lit(1)).alias("places"), F.count_distinct("hex_id").alias("cells"),
                  F.avg("rating").alias("mean_rating"))
             .filter(F.col("places") >= min_places))
