@@ -83,3 +83,43 @@ def test_competitor_density_on_a_dense_cluster(spark):
     np.fill_diagonal(near, False)
     want = {d[0]: (int(near[i].sum()), int((near[i] * dl).sum())) for i, d in enumerate(data)}
     assert got == want
+
+
+def test_pruned_nearest_equals_all_pairs_on_dense_layout(spark):
+    """Made-up places: 400 at one point, a dense cluster, a ring near the radius and scattered
+    ones, two types; the box-pruned search must equal ranking every pair in range."""
+    import numpy as np
+    from zonescore.operators import search as S
+    rng = np.random.default_rng(5)
+    lat0, lon0 = -12.05, -77.03
+    pts = [(lat0 + 1e-4, lon0 - 1e-4)] * 400
+    pts += [(lat0 + rng.uniform(-3e-4, 3e-4), lon0 + rng.uniform(-3e-4, 3e-4)) for _ in range(1500)]
+    for _ in range(300):
+        a, d = rng.uniform(0, 2 * np.pi), rng.uniform(240, 260) / 6371008.8
+        pts.append((lat0 + np.degrees(d * np.cos(a)), lon0 + np.degrees(d * np.sin(a)) / np.cos(np.radians(lat0))))
+    pts += [(lat0 + rng.uniform(-0.01, 0.01), lon0 + rng.uniform(-0.01, 0.01)) for _ in range(500)]
+    places = [(f"x{i:05d}", float(la), float(lo), ["restaurant"] if i % 3 else ["restaurant", "cafe"])
+              for i, (la, lo) in enumerate(pts)]
+    catalogue = spark.createDataFrame(places, "id_location string, latitude double, longitude double, "
+                                              "types array<string>")
+    probes = spark.createDataFrame(
+        [(f"p{i}", lat0 + rng.uniform(-0.003, 0.003), lon0 + rng.uniform(-0.003, 0.003), r, t)
+         for i, (r, t) in enumerate([(250.0, "restaurant")] * 40 + [(60.0, "restaurant")] * 10
+                                    + [(250.0, "cafe")] * 10 + [(5.0, "restaurant")] * 5)]
+        + [("at_pile", lat0 + 1e-4, lon0 - 1e-4, 250.0, "restaurant")],
+        "probe_id string, latitude double, longitude double, radius_m double, place_type string")
+    binned = S.bin_places(catalogue)
+    got = S.nearest_within(probes, binned, ["probe_id"], 20).select("probe_id", "place_rank", "id_location")
+    want = S.nearest(S.within_radius(probes, binned, ["probe_id"]), ["probe_id"], 20) \
+        .select("probe_id", "place_rank", "id_location")
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() > 1000
+
+
+def test_search_strategies_agree(spark, sf_dir):
+    from zonescore.plans import search
+    from zonescore.sources.tables import read_table
+    req, cat = read_table(spark, sf_dir, "probe_requests"), read_table(spark, sf_dir, "place_catalogue")
+    plain = search.nearby_search(req, cat, prune=False).collect()
+    pruned = search.nearby_search(req, cat, prune=True).collect()
+    assert sorted(plain) == sorted(pruned) and len(plain) > 0

@@ -13,11 +13,11 @@ from zonescore.operators import search as S
 from zonescore.plans import areas, marts
 
 
-def nearby_search(requests: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP) -> DataFrame:
+def nearby_search(requests: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP,
+                  prune: bool | None = None) -> DataFrame:
     """Per requested probe, the nearest matching catalogue places within its radius, up to ``cap``."""
     probes = S.prepare_probes(requests)
-    pairs = S.within_radius(probes, S.bin_places(catalogue), ["probe_id"])
-    return (S.nearest(pairs, ["probe_id"], cap)
+    return (S.nearest_places(probes, S.bin_places(catalogue), ["probe_id"], cap, prune)
             .select("probe_id", F.col("place_rank").cast("int"), "id_location", "distance_m"))
 
 
@@ -39,11 +39,11 @@ def sweep_probes(rings: DataFrame) -> DataFrame:
                     F.lit(S.DEFAULT_RADIUS_M).alias("radius_m"), F.lit(S.DEFAULT_PLACE_TYPE).alias("place_type")))
 
 
-def sweep_area(rings: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP) -> DataFrame:
+def sweep_area(rings: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP,
+               prune: bool | None = None) -> DataFrame:
     """Search every covering cell centre of every valid area, as one join."""
     key = ["area_id", "probe_hex_id"]
-    pairs = S.within_radius(sweep_probes(rings), S.bin_places(catalogue), key)
-    return (S.nearest(pairs, key, cap)
+    return (S.nearest_places(sweep_probes(rings), S.bin_places(catalogue), key, cap, prune)
             .select("area_id", "probe_hex_id", F.col("place_rank").cast("int"), "id_location", "distance_m"))
 
 
