@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 from zonescore import jobs
 from zonescore.functions.text import fold_name
 from zonescore.operators.components import connected_components
-from zonescore.plans import chains_sql, marts, marts_sql, neighbourhood, neighbourhood_sql
+from zonescore.plans import chains_sql, marts, marts_sql, neighbourhood_sql
 from zonescore.sources import export
 
 CASES = [

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescore.session import ensure_checkpoint_dir
+
 
 def _normalise(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Undirected edges as distinct (u, v) with u < v; self-loops dropped."""
@@ -49,6 +51,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ``nodes`` lists every node (isolated ones form their own component);
     ``edges`` may hold both directions, repeats and self-loops.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = _normalise(edges, src, dst).checkpoint()
     while True:
         nxt = _small_star(_large_star(e)).checkpoint()

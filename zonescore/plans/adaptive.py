@@ -23,6 +23,7 @@ from zonescore.functions.grid import EARTH_RADIUS_M, haversine_m
 from zonescore.operators import search as S
 from zonescore.operators.relational import keep_first_per_key
 from zonescore.plans.search import sweep_probes
+from zonescore.session import ensure_checkpoint_dir
 
 MIN_RADIUS_M = 5.0
 COVER_MARGIN = 1.001
@@ -54,6 +55,7 @@ def adaptive_sweep(rings: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_C
     (then the nearest), with that probe's level and radius, the distance,
     and ``uncapped`` when it came from a probe kept whole at the radius floor.
     """
+    ensure_checkpoint_dir(catalogue.sparkSession)
     binned = S.bin_places(catalogue).select("q", "r", "place_type", "id_location", "latitude",
                                             "longitude").checkpoint()
     probes = sweep_probes(rings).select(

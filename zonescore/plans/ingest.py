@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from zonescore.functions import grid
 from zonescore.operators.relational import global_row_number, latest_per_key
+from zonescore.session import ensure_checkpoint_dir
 from zonescore.sources import tables
 from zonescore.sources.responses import decode_places, read_responses
 
@@ -161,6 +162,7 @@ def run_ingest(responses: DataFrame, sightings_path: str, contours_path: str, qu
     places.  Returns the number of rows appended per destination.
     """
     load_time = load_time or load_time_now()
+    ensure_checkpoint_dir(responses.sparkSession)
     elements = explode_places(responses).checkpoint(eager=True)
     contours = new_contours(elements, contours_log, load_time).checkpoint(eager=True)
     places = new_sightings(elements, sightings_log, load_time).checkpoint(eager=True)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from zonescore.functions import scoring
 from zonescore.operators.relational import (attach_row, attach_stats, dense_index, earliest_per_key,
                                             latest_per_key)
+from zonescore.session import ensure_checkpoint_dir
 
 STAGED_PLACE_COLUMNS = ["id", "id_location", "latitude", "longitude", "rating", "userratingcount",
                         "place_name", "hasdelivery", "hex_id", "inserted_at"]
@@ -112,6 +113,7 @@ def cell_kpis(staged: DataFrame, rating_strength: float = scoring.RATING_PRIOR_S
         F.count(F.when(both & denom.isNotNull(), F.lit(1))).alias("_shrunk_n"),
     )
     if materialize:
+        ensure_checkpoint_dir(per_cell.sparkSession)
         per_cell = per_cell.checkpoint(eager=True)
     priors = per_cell.groupBy(*by).agg((F.sum("_rating_sum") / F.sum("_rating_n")).alias("_rating_prior"),
                                        F.avg("share_delivery").alias("_share_prior"))
@@ -138,6 +140,7 @@ def cell_kpis_from_metrics(metrics: DataFrame, share_strength: float = scoring.S
         F.percentile("rating", F.array(F.lit(0.25), F.lit(0.75))).alias("_quartiles"),
         F.avg(delivery_flag("hasdelivery")).alias("share_delivery"))
     if materialize:
+        ensure_checkpoint_dir(per_cell.sparkSession)
         per_cell = per_cell.checkpoint(eager=True)
     prior = per_cell.agg(F.avg("share_delivery").alias("_share_prior"))
     return (attach_row(per_cell, prior)

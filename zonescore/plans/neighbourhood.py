@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonescore.functions import grid
 from zonescore.operators.components import connected_components
+from zonescore.session import ensure_checkpoint_dir
 
 HOTSPOT_THRESHOLD = 75.0
 
@@ -48,6 +49,7 @@ def hotspot_regions(zones: DataFrame, threshold: float = HOTSPOT_THRESHOLD) -> D
 
     region_id is the smallest hex_id of the set and region_cells its size.
     """
+    ensure_checkpoint_dir(zones.sparkSession)
     hot = zones.filter(F.col("competitive_scaled_rating") >= threshold).select("hex_id").checkpoint()
     edges = neighbour_pairs(hot).join(hot.select(F.col("hex_id").alias("neighbour")), "neighbour") \
         .select(F.col("hex_id").alias("src"), F.col("neighbour").alias("dst"))

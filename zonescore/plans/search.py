@@ -11,6 +11,7 @@ from zonescore.functions import grid
 from zonescore.operators import polygons
 from zonescore.operators import search as S
 from zonescore.plans import areas, marts
+from zonescore.session import ensure_checkpoint_dir
 
 
 def nearby_search(requests: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP,
@@ -74,6 +75,7 @@ def competitor_density(staged: DataFrame, radius_m: float = S.DEFAULT_RADIUS_M,
     The distinct points feed four branches, so they are checkpointed once
     rather than re-staged for each.
     """
+    ensure_checkpoint_dir(staged.sparkSession)
     x, y = grid.project("latitude", "longitude")
     pts = (staged.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
            .groupBy("latitude", "longitude")
