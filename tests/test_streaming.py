@@ -127,3 +127,23 @@ def test_ingest_stream_matches_batch_ingest(spark, sf_dir, duck, work):
     rejected = spark.read.parquet(f"{work}/out/quarantine/rejected_places").drop("ingest_batch")
     assert_same_rows(rejected, duck.sql(runs_sql.STREAM_REJECTED_PLACES_SQL).df())
     assert got.filter(F.col("inserted_at").isNull()).count() == 0
+
+
+def test_zone_stream_starting_with_contours_only(spark, small_dir, work):
+    """The first micro-batches bring contours but no places, so the zone table starts empty."""
+    from tests.conftest import duck_for
+    con = duck_for(small_dir)
+    s_rows, c_rows = _shuffled(small_dir, "place_sightings", 9), _shuffled(small_dir, "cell_contours", 9)
+    os.makedirs(f"{work}/s")
+    _land(c_rows, f"{work}/c", 0, c_rows.num_rows, 2)
+
+    def start():
+        return runs.zone_scores_stream(spark, f"{work}/s", f"{work}/c", f"{work}/out", f"{work}/ck",
+                                       max_files_per_trigger=1)
+
+    runs.await_run(start())
+    assert versioned.read_latest(spark, f"{work}/out/zones").count() == 0
+    _land(s_rows, f"{work}/s", 0, s_rows.num_rows, 3)
+    runs.await_run(start())
+    assert_same_rows(versioned.read_latest(spark, f"{work}/out/zones"),
+                     con.sql(runs_sql.STREAM_ZONE_SCORES_SQL).df(), tol=1e-9)
