@@ -40,50 +40,62 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's newest sighting, with delivery as a 0/1 flag (the staged place table)."""
     return _staged(spark, data_dir)
 
 
 def stage_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's oldest stored contour row (the staged cell table)."""
     return _staged_cells(spark, data_dir)
 
 
 def place_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged places with their rating shrunk towards the global mean rating."""
     return marts.place_metrics(_staged(spark, data_dir))
 
 
 def cell_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density, popularity, rating and delivery KPIs per occupied cell."""
     return _kpis(spark, data_dir)
 
 
 def zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone table: every occupied cell with a contour, scored 0-100 for competitiveness."""
     return _zones(spark, data_dir)
 
 
 def place_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged place with its zone label and scores, for point maps."""
     return marts.place_points(_staged(spark, data_dir), _zones(spark, data_dir))
 
 
 def rating_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global mean rating that place ratings are shrunk towards."""
     return marts.rating_prior(_staged(spark, data_dir))
 
 
 def share_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean per-cell delivery share that cell shares are shrunk towards."""
     return marts.share_prior(_kpis(spark, data_dir))
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation of the five scored features across cells."""
     return marts.feature_moments(_kpis(spark, data_dir))
 
 
 def score_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest raw score, which fix the 0-100 scale."""
     return marts.score_bounds(marts.score_cells(_kpis(spark, data_dir)))
 
 
 def zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occupied cell numbered in id order, with its zone label."""
     return marts.zone_labels(_kpis(spark, data_dir))
 
 
 def cell_rating_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact interquartile range of staged ratings per cell."""
     return marts.cell_rating_iqr(_staged(spark, data_dir))
 
 
@@ -93,61 +105,75 @@ DEFAULT_DRILLDOWN_LABELS = ("Zone_001", "Zone_010", "Zone_100")
 
 
 def score_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, scaled score and contour of every zone, for the competitiveness map."""
     return reports.score_map(_zones(spark, data_dir))
 
 
 def top_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most competitive zones."""
     return reports.top_zones(_zones(spark, data_dir), k)
 
 
 def opportunity_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k least competitive zones, where a newcomer meets the weakest competition."""
     return reports.opportunity_zones(_zones(spark, data_dir), k)
 
 
 def delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivering and non-delivering places and the delivery share per zone."""
     return reports.delivery_coverage(_staged(spark, data_dir), _zones(spark, data_dir))
 
 
 def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's rating, review, delivery and density metrics as long rows for radar charts."""
     return reports.zone_profile(_zones(spark, data_dir))
 
 
 def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places per zone, densest first, with a unique rank."""
     return reports.zone_density(_zones(spark, data_dir))
 
 
 def top_places_in_zone(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best k places of every zone by rating, then review count."""
     return reports.top_places_in_zone(place_points(spark, data_dir), k)
 
 
 def zone_drilldown(spark: SparkSession, data_dir: str,
                    labels: tuple[str, ...] = DEFAULT_DRILLDOWN_LABELS) -> DataFrame:
+    """Scores and KPIs of the zones picked by label."""
     return reports.zone_drilldown(_zones(spark, data_dir), labels)
 
 
 # Response decoding and ingest ---------------------------------------------
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged response bodies decoded into nested place lists with one fixed schema."""
     return responses_source.read_responses(read_table(spark, data_dir, "search_responses"))
 
 
 def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search call classified as usable ('ok'), retryable ('skip') or 'fatal'."""
     return ingest.triage_responses(read_table(spark, data_dir, "search_responses"))
 
 
 def explode_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per place element of every usable response."""
     return ingest.explode_places(read_table(spark, data_dir, "search_responses"))
 
 
 def rejected_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place elements that cannot become sightings, with the missing fields."""
     return ingest.rejected_places(explode_places(spark, data_dir))
 
 
 def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily calls per outcome and the place elements they returned."""
     return ingest.response_status_summary(read_table(spark, data_dir, "search_responses"))
 
 
 def latest_response_per_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest usable response of each probe."""
     return ingest.latest_response_per_probe(read_table(spark, data_dir, "search_responses"))
 
 
@@ -166,18 +192,22 @@ def ingest_cell_contours(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audits -------------------------------------------------------------------
 
 def raw_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place: repeats, load times, cells visited and name variants in the sighting log."""
     return audit.raw_load_audit(read_table(spark, data_dir, "place_sightings"))
 
 
 def contour_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied cells without a stored contour, which drop out of the zone table."""
     return audit.contour_coverage_gaps(_staged(spark, data_dir), read_table(spark, data_dir, "cell_contours"))
 
 
 def orphan_contours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored contours of cells where no staged place lies."""
     return audit.orphan_contours(read_table(spark, data_dir, "cell_contours"), _staged(spark, data_dir))
 
 
 def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw logs checked against their declared rules, failing rows counted per check."""
     return audit.validate_raw_tables(read_table(spark, data_dir, "place_sightings"),
                                      read_table(spark, data_dir, "cell_contours"))
 
@@ -189,40 +219,49 @@ def _rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study areas turned into vertex rings; malformed coordinate lists are left out."""
     return _rings(spark, data_dir)
 
 
 def cover_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid cells whose centre lies inside each study area."""
     return polygons.cover_polygons(_rings(spark, data_dir))[0]
 
 
 def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre point of every occupied cell (the search circle centres)."""
     return areas.cell_centers(read_table(spark, data_dir, "place_sightings"))
 
 
 def cell_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corner points of every occupied cell."""
     return areas.cell_boundaries(read_table(spark, data_dir, "place_sightings"))
 
 
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue place binned into its grid cell by its own coordinates."""
     return areas.assign_cells(read_table(spark, data_dir, "place_catalogue"))
 
 
 def place_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which study areas contain each staged place."""
     return areas.place_in_areas(_rings(spark, data_dir), _staged(spark, data_dir))
 
 
 def unseen_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue restaurants inside a study area that no search has recorded."""
     return areas.unseen_places(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"),
                                read_table(spark, data_dir, "place_sightings"))
 
 
 def area_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study area: how many scored zones it holds and how competitive they are."""
     return areas.area_zone_summary(read_table(spark, data_dir, "search_areas"), _rings(spark, data_dir),
                                    _zones(spark, data_dir))
 
 
 def area_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones scored separately within each study area, with the area's own priors and scale."""
     return areas.area_zone_scores(_rings(spark, data_dir), _staged(spark, data_dir),
                                   _staged_cells(spark, data_dir))
 
@@ -230,24 +269,29 @@ def area_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # Search -------------------------------------------------------------------
 
 def nearby_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested probe, the nearest matching catalogue places within its radius, up to 20."""
     return search.nearby_search(read_table(spark, data_dir, "probe_requests"),
                                 read_table(spark, data_dir, "place_catalogue"))
 
 
 def search_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probes whose search hits the 20-result cap, with how many places they miss."""
     return search.search_saturation(read_table(spark, data_dir, "probe_requests"),
                                     read_table(spark, data_dir, "place_catalogue"))
 
 
 def sweep_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search around every covering cell centre of every study area."""
     return search.sweep_area(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"))
 
 
 def competitor_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged place, the other staged places within 250 m and how many of them deliver."""
     return search.competitor_density(_staged(spark, data_dir))
 
 
 def catalogue_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones scored from the full catalogue instead of capped search results."""
     return search.catalogue_zone_scores(read_table(spark, data_dir, "place_catalogue"),
                                         _staged_cells(spark, data_dir))
 
@@ -256,28 +300,33 @@ def catalogue_zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_scores_as_of(spark: SparkSession, data_dir: str,
                       moment: dt.datetime = history.AS_OF_DEFAULT) -> DataFrame:
+    """The zone table as it stood at ``moment``, from the raw rows loaded by then."""
     return history.zone_scores_as_of(read_table(spark, data_dir, "place_sightings"),
                                      read_table(spark, data_dir, "cell_contours"), moment)
 
 
 def zone_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone's score at the end of each month of the load history."""
     return history.zone_score_history(read_table(spark, data_dir, "place_sightings"),
                                       read_table(spark, data_dir, "cell_contours"))
 
 
 def zone_score_changes(spark: SparkSession, data_dir: str,
                        moments: tuple[dt.datetime, dt.datetime] = history.CHANGES_DEFAULT) -> DataFrame:
+    """Scaled scores at two moments, their difference, and new, gone or kept zones."""
     return history.zone_score_changes(read_table(spark, data_dir, "place_sightings"),
                                       read_table(spark, data_dir, "cell_contours"), *moments)
 
 
 def rescore_with_weights(spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None,
                          rating_strength: float = 54, share_strength: float = 11) -> DataFrame:
+    """Zone scores under other feature weights and prior strengths."""
     return history.rescore_with_weights(_staged(spark, data_dir), _staged_cells(spark, data_dir), weights,
                                         rating_strength, share_strength)
 
 
 def place_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating and review-count change between each place's first and latest sighting."""
     return history.place_rating_trend(read_table(spark, data_dir, "place_sightings"))
 
 
@@ -291,11 +340,13 @@ def _split_at(log: DataFrame, batch_after_id: int | None) -> tuple[DataFrame, Da
 
 
 def merge_staged_places(spark: SparkSession, data_dir: str, batch_after_id: int | None = None) -> DataFrame:
+    """The staged place table of rows up to ``batch_after_id``, merged with the newer rows."""
     old, batch = _split_at(read_table(spark, data_dir, "place_sightings"), batch_after_id)
     return history.merge_staged_places(marts.stage_places(old), batch)
 
 
 def merge_staged_cells(spark: SparkSession, data_dir: str, batch_after_id: int | None = None) -> DataFrame:
+    """The staged cell table of rows up to ``batch_after_id``, merged with the newer rows."""
     old, batch = _split_at(read_table(spark, data_dir, "cell_contours"), batch_after_id)
     return history.merge_staged_cells(marts.stage_cells(old), batch)
 
@@ -303,27 +354,33 @@ def merge_staged_cells(spark: SparkSession, data_dir: str, batch_after_id: int |
 # Neighbourhoods, chains, sketches and export ---------------------------------
 
 def zone_neighbourhood_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's scaled score averaged over itself and its adjacent zones."""
     return neighbourhood.zone_neighbourhood_score(_zones(spark, data_dir))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str,
                     threshold: float = neighbourhood.HOTSPOT_THRESHOLD) -> DataFrame:
+    """Connected regions of adjacent zones scoring at least ``threshold``."""
     return neighbourhood.hotspot_regions(_zones(spark, data_dir), threshold)
 
 
 def chain_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names shared by several staged places, with how many places and cells they cover."""
     return chains.chain_presence(_staged(spark, data_dir))
 
 
 def approx_cell_rating_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate rating quartiles and their range per cell, from mergeable sketches."""
     return sketches.approx_cell_rating_iqr(marts.place_metrics(_staged(spark, data_dir)))
 
 
 def approx_distinct_places_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct places ever sighted per cell."""
     return sketches.approx_distinct_places_per_cell(read_table(spark, data_dir, "place_sightings"))
 
 
 def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of the scaled zone score, for map legends."""
     return sketches.approx_score_deciles(_zones(spark, data_dir))
 
 
@@ -372,6 +429,7 @@ def _drained(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
 
 
 def stream_stage_places(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """The staged place table kept current by a stream over the sighting log."""
     root = work_root or scratch_dir(spark, "stream_stage_places")
     runs.await_run(runs.stage_places_stream(spark, table_path(data_dir, "place_sightings"), f"{root}/staged",
                                             f"{root}/checkpoint"))
@@ -379,6 +437,7 @@ def stream_stage_places(spark: SparkSession, data_dir: str, work_root: str | Non
 
 
 def stream_cell_density(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Places per cell kept current by a stream, following places that move."""
     root = work_root or scratch_dir(spark, "stream_cell_density")
     runs.await_run(runs.stage_places_stream(spark, table_path(data_dir, "place_sightings"), f"{root}/staged",
                                             f"{root}/checkpoint", density_root=f"{root}/density"))
@@ -386,6 +445,7 @@ def stream_cell_density(spark: SparkSession, data_dir: str, work_root: str | Non
 
 
 def stream_response_outcomes_hourly(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Hourly search-call counts per outcome, kept by a stream."""
     root = work_root or scratch_dir(spark, "stream_response_outcomes_hourly")
     runs.await_run(runs.response_outcomes_hourly_stream(spark, table_path(data_dir, "search_responses"),
                                                         f"{root}/counts", f"{root}/checkpoint"))
@@ -394,6 +454,7 @@ def stream_response_outcomes_hourly(spark: SparkSession, data_dir: str, work_roo
 
 
 def stream_rejected_places(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Incomplete place elements quarantined by a stream over the response log."""
     root = work_root or scratch_dir(spark, "stream_rejected_places")
     runs.await_run(runs.rejected_places_stream(spark, table_path(data_dir, "search_responses"),
                                                f"{root}/quarantine", f"{root}/checkpoint"))
@@ -402,6 +463,7 @@ def stream_rejected_places(spark: SparkSession, data_dir: str, work_root: str |
 
 
 def stream_zone_scores(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """The zone table kept current while both raw logs stream in."""
     root = work_root or scratch_dir(spark, "stream_zone_scores")
     runs.await_run(runs.zone_scores_stream(spark, table_path(data_dir, "place_sightings"),
                                            table_path(data_dir, "cell_contours"), f"{root}/out",
@@ -410,6 +472,7 @@ def stream_zone_scores(spark: SparkSession, data_dir: str, work_root: str | None
 
 
 def ingest_responses_stream(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Responses ingested into both raw logs by a restartable stream; the place rows."""
     root = work_root or scratch_dir(spark, "ingest_responses_stream")
     runs.await_run(runs.ingest_responses_stream(spark, table_path(data_dir, "search_responses"),
                                                 f"{root}/out", f"{root}/checkpoint"))
@@ -417,34 +480,42 @@ def ingest_responses_stream(spark: SparkSession, data_dir: str, work_root: str |
 
 
 def adaptive_sweep(spark: SparkSession, data_dir: str, cap: int = 20) -> DataFrame:
+    """Every restaurant in range of the sweep centres, re-searching saturated probes with smaller circles."""
     return adaptive.adaptive_sweep(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"), cap)
 
 
 # Single steps of the marts and the ingest --------------------------------------
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's newest raw sighting row, unchanged."""
     return marts.dedup_latest(read_table(spark, data_dir, "place_sightings"))
 
 
 def cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places per cell."""
     return marts.cell_density(_kpis(spark, data_dir))
 
 
 def cell_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and mean review count per cell."""
     return marts.cell_popularity(_kpis(spark, data_dir))
 
 
 def cell_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean raw and mean shrunk rating per cell."""
     return marts.cell_ratings(_kpis(spark, data_dir))
 
 
 def cell_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and shrunk delivery share per cell."""
     return marts.cell_delivery_share(_kpis(spark, data_dir))
 
 
 def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place elements with the stored field names and no language code."""
     return ingest.flatten_places(explode_places(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place elements that can become sightings."""
     return ingest.drop_incomplete(explode_places(spark, data_dir))
