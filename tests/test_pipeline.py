@@ -41,10 +41,16 @@ def test_refresh_matches_reference_sql(spark, sf_dir, duck):
 
 def test_resumed_refresh_appends_once(spark, small_dir):
     work = tempfile.mkdtemp()
-    before = spark.read.parquet(os.path.join(small_dir, "place_sightings.parquet")).count()
+    stored = os.path.join(small_dir, "place_sightings.parquet")
+    before = spark.read.parquet(stored).count()
+
+    def log_rows():
+        return pipeline.read_log(spark, [stored, f"{work}/raw/place_sightings"], tables.PLACE_SIGHTINGS).count()
+
     jobs.area_refresh(spark, small_dir, work, run_id="r1")
-    once = spark.read.parquet(f"{work}/raw/place_sightings").count()
+    once = log_rows()
     jobs.area_refresh(spark, small_dir, work, run_id="r1")      # resuming the same run
-    assert spark.read.parquet(f"{work}/raw/place_sightings").count() == once > before
+    assert log_rows() == once > before
     jobs.area_refresh(spark, small_dir, work, run_id="r2")      # a new run sweeps again
-    assert spark.read.parquet(f"{work}/raw/place_sightings").count() == 2 * once - before
+    assert log_rows() == 2 * once - before
+    assert spark.read.parquet(stored).count() == before         # stored history untouched

@@ -19,7 +19,7 @@ from zonescore.session import scratch_dir
 from zonescore.sources import export
 from zonescore.sources import responses as responses_source
 from zonescore.sources import versioned
-from zonescore.sources.tables import PLACE_SIGHTINGS, empty_table, path_exists, read_table, table_path
+from zonescore.sources.tables import PLACE_SIGHTINGS, empty_table, read_table, table_path
 from zonescore.streaming import runs
 
 
@@ -405,20 +405,18 @@ def rebuild_marts(spark: SparkSession, data_dir: str, out_root: str | None = Non
 
 def area_refresh(spark: SparkSession, data_dir: str, work_root: str | None = None,
                  run_id: str = "refresh") -> DataFrame:
-    """Sweep the study areas, append to copies of both raw logs, rebuild the marts.
+    """Sweep the study areas, append what was found to both raw logs, rebuild the marts.
 
-    The stored logs under ``data_dir`` are read-only inputs here: they are
-    copied into ``work_root`` (a new shared folder when not given) and the
-    refresh appends to the copies.
+    The stored logs under ``data_dir`` stay read-only: each log is read as
+    the stored table plus an append folder under ``work_root`` (a new shared
+    folder when not given), which receives the new rows.
     """
     root = work_root or scratch_dir(spark, "area_refresh")
-    for name in ("place_sightings", "cell_contours"):
-        target = f"{root}/raw/{name}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            read_table(spark, data_dir, name).write.mode("overwrite").parquet(target)
-    return pipeline.area_refresh(spark, _rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"),
-                                 f"{root}/raw/place_sightings", f"{root}/raw/cell_contours",
-                                 f"{root}/marts", run_id)
+    return pipeline.area_refresh(
+        spark, _rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"),
+        [table_path(data_dir, "place_sightings"), f"{root}/raw/place_sightings"],
+        [table_path(data_dir, "cell_contours"), f"{root}/raw/cell_contours"],
+        f"{root}/marts", run_id)
 
 
 # Continuous jobs, run here until the stored logs are consumed ----------------

@@ -11,6 +11,7 @@ resuming a failed run appends nothing twice and reuses the stored rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +78,23 @@ def sweep_rows(rings: DataFrame, catalogue: DataFrame, sightings: DataFrame, con
     return new_contours, new_sightings
 
 
-def _append_once(spark: SparkSession, pending_path: str, log_path: str) -> None:
-    """Append the stored pending rows unless the log already holds them."""
+def read_log(spark: SparkSession, paths: Sequence[str], schema) -> DataFrame:
+    """A raw log stored across several folders or files, read as one table."""
+    existing = [p for p in paths if tables.path_exists(spark, p)]
+    if not existing:
+        return tables.empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*existing)
+
+
+def _append_once(spark: SparkSession, pending_path: str, log_paths: Sequence[str], schema) -> None:
+    """Append the stored pending rows to the log's last folder unless the log already holds them."""
     pending = spark.read.parquet(pending_path)
     first = pending.agg(F.min("id")).first()[0]
     if first is None:
         return
-    top = spark.read.parquet(log_path).agg(F.max("id")).first()[0]
+    top = read_log(spark, log_paths, schema).agg(F.max("id")).first()[0]
     if top is None or top < first:
-        tables.append_rows(pending, log_path)
+        tables.append_rows(pending, log_paths[-1])
 
 
 def _stored(spark: SparkSession, path: str) -> bool:
@@ -93,24 +102,26 @@ def _stored(spark: SparkSession, path: str) -> bool:
     return tables.path_exists(spark, f"{path}/_SUCCESS")
 
 
-def area_refresh(spark: SparkSession, rings: DataFrame, catalogue: DataFrame, sightings_path: str,
-                 contours_path: str, marts_root: str, run_id: str) -> DataFrame:
+def area_refresh(spark: SparkSession, rings: DataFrame, catalogue: DataFrame, sightings_paths: Sequence[str],
+                 contours_paths: Sequence[str], marts_root: str, run_id: str) -> DataFrame:
     """Sweep, append contours then sightings, rebuild the marts; returns the new zone table.
 
+    Each raw log is the union of its ``*_paths``; new rows are appended to
+    the last one, so stored history can stay read-only and is never copied.
     The rows to append are stored under ``<marts_root>/_refresh/<run_id>``
     first; calling again with the same ``run_id`` after a failure resumes
     from them, and a new ``run_id`` starts a new sweep.
     """
     pending = f"{marts_root}/_refresh/{run_id}"
     if not (_stored(spark, f"{pending}/sightings") and _stored(spark, f"{pending}/contours")):
-        sightings = spark.read.schema(tables.PLACE_SIGHTINGS).parquet(sightings_path)
-        contours = spark.read.schema(tables.CELL_CONTOURS).parquet(contours_path)
+        sightings = read_log(spark, sightings_paths, tables.PLACE_SIGHTINGS)
+        contours = read_log(spark, contours_paths, tables.CELL_CONTOURS)
         new_contours, new_sightings = sweep_rows(rings, catalogue, sightings, contours,
                                                  _run_time(sightings, contours))
         new_contours.write.mode("overwrite").parquet(f"{pending}/contours")
         new_sightings.write.mode("overwrite").parquet(f"{pending}/sightings")
-    _append_once(spark, f"{pending}/contours", contours_path)
-    _append_once(spark, f"{pending}/sightings", sightings_path)
-    rebuild_marts(spark, spark.read.schema(tables.PLACE_SIGHTINGS).parquet(sightings_path),
-                  spark.read.schema(tables.CELL_CONTOURS).parquet(contours_path), marts_root)
+    _append_once(spark, f"{pending}/contours", contours_paths, tables.CELL_CONTOURS)
+    _append_once(spark, f"{pending}/sightings", sightings_paths, tables.PLACE_SIGHTINGS)
+    rebuild_marts(spark, read_log(spark, sightings_paths, tables.PLACE_SIGHTINGS),
+                  read_log(spark, contours_paths, tables.CELL_CONTOURS), marts_root)
     return spark.read.parquet(f"{marts_root}/restaurants_competitiveness")
