@@ -99,3 +99,24 @@ def test_merge_cells_keeps_earliest(spark, sf_dir):
         merged = history.merge_staged_cells(marts.stage_cells(old), batch)
         again = history.merge_staged_cells(merged, batch)
         assert_same_rows(again, marts.stage_cells(contours).toPandas())
+
+
+def test_zone_score_trend_matches_least_squares(spark, small_dir):
+    import numpy as np
+    hist = jobs.zone_score_history(spark, small_dir).toPandas()
+    got = {r["hex_id"]: r for r in history.zone_score_trend(spark.createDataFrame(hist)).collect()}
+    hist = hist[hist["competitive_scaled_rating"].notna()].copy()
+    m0 = min(hist["month"])
+    hist["x"] = [(m.year - m0.year) * 12 + (m.month - m0.month) for m in hist["month"]]
+    assert set(got) == set(hist["hex_id"])
+    for hex_id, g in hist.groupby("hex_id"):
+        g = g.sort_values("x")
+        r = got[hex_id]
+        assert r["months"] == len(g)
+        assert r["first_score"] == g["competitive_scaled_rating"].iloc[0]
+        assert r["last_score"] == g["competitive_scaled_rating"].iloc[-1]
+        if len(g) >= 2 and g["x"].nunique() > 1:
+            want = np.polyfit(g["x"], g["competitive_scaled_rating"], 1)[0]
+            assert abs(r["slope_per_month"] - want) <= 1e-9 * max(1.0, abs(want))
+        else:
+            assert r["slope_per_month"] is None

@@ -517,3 +517,8 @@ def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place elements that can become sightings."""
     return ingest.drop_incomplete(explode_places(spark, data_dir))
+
+
+def zone_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, how its scaled score moved over the monthly history (least-squares slope)."""
+    return history.zone_score_trend(zone_score_history(spark, data_dir))

@@ -188,3 +188,22 @@ def upsert_staged(spark: SparkSession, root: str, batch: DataFrame, kind: str =
     merged = merge(versioned.read_version(spark, root, current), batch)
     versioned.write_version(merged, root, current + 1)
     return current + 1
+
+
+def zone_score_trend(history_rows: DataFrame) -> DataFrame:
+    """Per zone: months scored, first and last scaled score, and the least-squares
+    slope of the scaled score per month (NULL with fewer than two scored months).
+
+    ``history_rows`` is ``zone_score_history``'s output; months are counted
+    from the history's first month, so gaps where a zone was not scored
+    keep their true spacing.
+    """
+    start = history_rows.agg(F.min("month").alias("_m0"))
+    x = F.months_between(F.col("month"), F.col("_m0")).cast("double")
+    y = F.col("competitive_scaled_rating")
+    scored = history_rows.crossJoin(F.broadcast(start)).filter(y.isNotNull()).withColumn("_x", x)
+    return scored.groupBy("hex_id").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.min_by(y, F.col("month")).alias("first_score"),
+        F.max_by(y, F.col("month")).alias("last_score"),
+        F.regr_slope(y, F.col("_x")).alias("slope_per_month"))
