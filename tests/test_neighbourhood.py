@@ -21,6 +21,7 @@ CASES = [
     ("zone_neighbourhood_score", jobs.zone_neighbourhood_score, neighbourhood_sql.ZONE_NEIGHBOURHOOD_SCORE_SQL),
     ("hotspot_regions", jobs.hotspot_regions, neighbourhood_sql.HOTSPOT_REGIONS_SQL),
     ("chain_presence", jobs.chain_presence, chains_sql.CHAIN_PRESENCE_SQL),
+    ("chain_self_competition", jobs.chain_self_competition, chains_sql.CHAIN_SELF_COMPETITION_SQL),
 ]
 
 

@@ -522,3 +522,8 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, how its scaled score moved over the monthly history (least-squares slope)."""
     return history.zone_score_trend(zone_score_history(spark, data_dir))
+
+
+def chain_self_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells where two or more branches of one chain compete with each other."""
+    return chains.chain_self_competition(_staged(spark, data_dir), _zones(spark, data_dir))
