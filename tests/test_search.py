@@ -14,6 +14,7 @@ CASES = [
     ("sweep_area", jobs.sweep_area, search_sql.SWEEP_AREA_SQL),
     ("competitor_density", jobs.competitor_density, search_sql.COMPETITOR_DENSITY_SQL),
     ("catalogue_zone_scores", jobs.catalogue_zone_scores, search_sql.CATALOGUE_ZONE_SCORES_SQL),
+    ("sweep_reach_gaps", jobs.sweep_reach_gaps, search_sql.SWEEP_REACH_GAPS_SQL),
 ]
 
 

@@ -527,3 +527,8 @@ def zone_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def chain_self_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells where two or more branches of one chain compete with each other."""
     return chains.chain_self_competition(_staged(spark, data_dir), _zones(spark, data_dir))
+
+
+def sweep_reach_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue restaurants inside a study area that no sweep search can reach."""
+    return search.sweep_reach_gaps(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"))

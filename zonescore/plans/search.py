@@ -129,3 +129,22 @@ def catalogue_zone_scores(catalogue: DataFrame, staged_cells: DataFrame) -> Data
               .withColumn("hasdelivery", marts.delivery_flag("hasdelivery"))
               .join(areas.assign_cells(catalogue), "id_location"))
     return marts.zone_scores(marts.cell_kpis(staged), staged_cells)
+
+
+def sweep_reach_gaps(rings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Catalogue restaurants inside a study area that no sweep search can reach.
+
+    A place counts as reachable when it lies within the search radius of any
+    of its area's covering cell centres, whatever the result cap; the rest
+    sit in gaps between the circles (or in an area too small to cover) and a
+    sweep can never find them.  One row per (area_id, id_location).
+    """
+    # The catalogue and the rings feed two branches each; deriving this branch's
+    # columns gives them their own identities, which keeps Spark from binding a
+    # join condition of one branch to the other's attributes.
+    pts = catalogue.filter(areas.is_restaurant()).select(
+        "id_location", (F.col("latitude") + 0.0).alias("latitude"), (F.col("longitude") + 0.0).alias("longitude"))
+    inside = polygons.points_in_areas(pts, rings).select("area_id", "id_location")
+    reached = S.within_radius(sweep_probes(rings), S.bin_places(catalogue), ["area_id", "probe_hex_id"]) \
+        .select("area_id", "id_location")
+    return inside.join(reached, ["area_id", "id_location"], "left_anti")

@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) for the search jobs: brute-force distance
 over every (probe, place) pair, which the Spark jobs prune with cells."""
 
-from zonescore.functions.grid_sql import cell_id_sql, center_lat_sql, center_lon_sql, haversine_sql
-from zonescore.plans.areas_sql import COVER_POLYGONS_SQL
+from zonescore.functions.grid_sql import (cell_id_sql, center_lat_sql, center_lon_sql, haversine_sql,
+                                         point_in_ring_sql)
+from zonescore.plans.areas_sql import COVER_POLYGONS_SQL, RINGS
 from zonescore.plans.marts_sql import (KPIS_FROM_METRICS, PLACE_METRICS_FROM_STAGED, SCORED_FROM_KPIS,
                                        STAGED_CELLS, STAGED_PLACES, with_ctes)
 
@@ -65,3 +66,15 @@ CATALOGUE_ZONE_SCORES_SQL = with_ctes(
     "SELECT s.*, c.hex_contour FROM scored s JOIN cells c ON s.hex_id = c.hex_id",
     staged=CATALOGUE_STAGED, metrics=PLACE_METRICS_FROM_STAGED, kpis=KPIS_FROM_METRICS,
     scored=SCORED_FROM_KPIS, cells=STAGED_CELLS)
+
+# Every (probe, place) pair within 250 m of a sweep centre, without the 20-result cap.
+UNCAPPED_PAIRS = SWEEP_AREA_SQL.replace("WHERE place_rank <= 20", "")
+
+# Restaurants inside an area (brute-force point-in-ring) with no covering centre within 250 m.
+SWEEP_REACH_GAPS_SQL = with_ctes(
+    f"""SELECT r.area_id, c.id_location FROM place_catalogue c, rings r
+        WHERE coalesce(list_contains(c.types, 'restaurant'), false)
+          AND {point_in_ring_sql('c.latitude', 'c.longitude', 'r.vertices')}
+          AND NOT EXISTS (
+            SELECT 1 FROM ({UNCAPPED_PAIRS}) p WHERE p.area_id = r.area_id AND p.id_location = c.id_location)""",
+    rings=RINGS)
