@@ -120,3 +120,14 @@ def test_zone_score_trend_matches_least_squares(spark, small_dir):
             assert abs(r["slope_per_month"] - want) <= 1e-9 * max(1.0, abs(want))
         else:
             assert r["slope_per_month"] is None
+
+
+@pytest.mark.parametrize("place", [
+    {},                                                              # inside an existing zone
+    {"latitude": -11.5, "longitude": -76.5, "rating": None, "userratingcount": None, "hasdelivery": False},
+])
+def test_new_place_impact_matches_reference_sql(spark, sf_dir, duck, place):
+    p = {**jobs.IMPACT_DEFAULT, **place}
+    want = duck.sql(history_sql.new_place_impact_sql(p["latitude"], p["longitude"], p["rating"],
+                                                     p["userratingcount"], p["hasdelivery"])).df()
+    assert_same_rows(jobs.new_place_impact(spark, sf_dir, place), want, tol=1e-9)

@@ -532,3 +532,14 @@ def chain_self_competition(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_reach_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue restaurants inside a study area that no sweep search can reach."""
     return search.sweep_reach_gaps(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"))
+
+
+IMPACT_DEFAULT = history.IMPACT_DEFAULT
+
+
+def new_place_impact(spark: SparkSession, data_dir: str, place: dict | None = None) -> DataFrame:
+    """How every zone's scaled score would move if a place like ``place`` opened."""
+    p = {**IMPACT_DEFAULT, **(place or {})}
+    return history.new_place_impact(read_table(spark, data_dir, "place_sightings"),
+                                    read_table(spark, data_dir, "cell_contours"), p["latitude"], p["longitude"],
+                                    p["rating"], p["userratingcount"], p["hasdelivery"])

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonescore.functions import scoring
+from zonescore.functions import grid, scoring
 from zonescore.sources import versioned
 from zonescore.operators.relational import earliest_per_key, keep_first_per_key
 from zonescore.plans import marts
@@ -20,6 +20,10 @@ CHANGES_DEFAULT = (dt.datetime(2025, 7, 1), dt.datetime(2026, 7, 1))
 
 STAGED_CELL_COLUMNS = ["id", "hex_id", "hex_contour", "inserted_at"]
 
+# The hypothetical place the registered what-if job assesses when none is given.
+IMPACT_DEFAULT = {"latitude": -12.0464, "longitude": -77.0428, "rating": 4.5, "userratingcount": 120,
+                  "hasdelivery": True}
+
 
 def loaded_by(df: DataFrame, moment: dt.datetime) -> DataFrame:
     """Rows loaded at or before ``moment``; rows with no load time are excluded."""
@@ -207,3 +211,45 @@ def zone_score_trend(history_rows: DataFrame) -> DataFrame:
         F.min_by(y, F.col("month")).alias("first_score"),
         F.max_by(y, F.col("month")).alias("last_score"),
         F.regr_slope(y, F.col("_x")).alias("slope_per_month"))
+
+
+def new_place_impact(sightings: DataFrame, contours: DataFrame, latitude: float, longitude: float,
+                     rating: float | None, userratingcount: int | None, hasdelivery: bool,
+                     name: str = "new place") -> DataFrame:
+    """How every zone's scaled score would move if one more place opened at (latitude, longitude).
+
+    The place joins the staged table as the newest sighting of a new key, and
+    its cell gets a contour if it has none; priors, moments and bounds are
+    recomputed, so zones far away can move too.  One row per zone in either
+    table: score_before, score_after, delta and status ('new', 'gone', 'kept').
+    """
+    spark = sightings.sparkSession
+    staged = marts.stage_places(sightings)
+    cells = marts.stage_cells(contours)
+    one = spark.createDataFrame([(latitude, longitude, rating, userratingcount, name, hasdelivery)],
+                                "latitude double, longitude double, rating double, userratingcount int, "
+                                "place_name string, hasdelivery boolean")
+    cell = grid.point_to_axial("latitude", "longitude")
+    newest = sightings.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    extra = (one.crossJoin(newest).withColumn("_cell", cell)
+             .select((F.col("_top") + 1).cast("long").alias("id"),
+                     F.concat(F.lit("hypothetical:"), F.col("_top").cast("string")).alias("id_location"),
+                     "latitude", "longitude", "rating", "userratingcount", "place_name",
+                     marts.delivery_flag("hasdelivery").alias("hasdelivery"),
+                     grid.axial_to_id("_cell.q", "_cell.r").alias("hex_id"),
+                     F.lit(None).cast("timestamp_ntz").alias("inserted_at"),
+                     grid.contour_json(grid.axial_corners("_cell.q", "_cell.r")).alias("_contour")))
+    staged_after = staged.unionByName(extra.drop("_contour"))
+    new_cell = extra.select(F.lit(None).cast("long").alias("id"), "hex_id", F.col("_contour").alias("hex_contour"),
+                            F.lit(None).cast("timestamp_ntz").alias("inserted_at")) \
+        .join(cells.select("hex_id"), "hex_id", "left_anti")
+    cells_after = cells.unionByName(new_cell.select(*cells.columns))
+    before = marts.zone_scores(marts.cell_kpis(staged), cells).select(
+        "hex_id", F.col("competitive_scaled_rating").alias("score_before"), F.lit(True).alias("_b"))
+    after = marts.zone_scores(marts.cell_kpis(staged_after), cells_after).select(
+        "hex_id", F.col("competitive_scaled_rating").alias("score_after"), F.lit(True).alias("_a"))
+    status = (F.when(F.col("_b").isNull(), F.lit("new"))
+               .when(F.col("_a").isNull(), F.lit("gone")).otherwise(F.lit("kept")))
+    return before.join(after, "hex_id", "full_outer").select(
+        "hex_id", "score_before", "score_after", (F.col("score_after") - F.col("score_before")).alias("delta"),
+        status.alias("status"))

@@ -7,7 +7,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from zonescore.plans.history import AS_OF_DEFAULT, CHANGES_DEFAULT
+from zonescore.functions.grid_sql import cell_id_sql, corners_sql
+from zonescore.plans.history import AS_OF_DEFAULT, CHANGES_DEFAULT, IMPACT_DEFAULT
 from zonescore.plans.marts_sql import STAGED_CELLS, STAGED_PLACES, ZONE_SCORES_SQL
 
 
@@ -66,3 +67,34 @@ WHERE f.n >= 2
 
 MERGE_STAGED_PLACES_SQL = STAGED_PLACES
 MERGE_STAGED_CELLS_SQL = STAGED_CELLS
+
+
+def new_place_impact_sql(latitude: float, longitude: float, rating: float | None, userratingcount: int | None,
+                         hasdelivery: bool, name: str = "new place") -> str:
+    """Zone table before and after one hypothetical place (newest row of a new key) is added."""
+    def val(v):
+        return "NULL" if v is None else repr(v)
+
+    one = (f"SELECT (SELECT coalesce(max(id), 0) FROM place_sightings) + 1 AS id, "
+           f"'hypothetical:' || (SELECT coalesce(max(id), 0) FROM place_sightings) AS id_location, "
+           f"{latitude!r} AS latitude, {longitude!r} AS longitude, CAST({val(rating)} AS DOUBLE) AS rating, "
+           f"CAST({val(userratingcount)} AS INTEGER) AS userratingcount, '{name}' AS place_name, "
+           f"{str(bool(hasdelivery)).lower()} AS hasdelivery, "
+           f"{cell_id_sql(repr(latitude), repr(longitude))} AS hex_id, CAST(NULL AS TIMESTAMP) AS inserted_at")
+    contour = (f"SELECT CAST(NULL AS BIGINT) AS id, hex_id, CAST(to_json({corners_sql('hex_id')}) AS VARCHAR) "
+               f"AS hex_contour, CAST(NULL AS TIMESTAMP) AS inserted_at FROM ({one})")
+    after = ZONE_SCORES_SQL
+    for table, extra in (("place_sightings", one), ("cell_contours", contour)):
+        after = after.replace(f"FROM {table})",
+                              f"FROM (SELECT * FROM {table} UNION ALL BY NAME {extra}) {table})")
+    return f"""
+WITH b AS ({ZONE_SCORES_SQL}), a AS ({after})
+SELECT coalesce(b.hex_id, a.hex_id) AS hex_id,
+       b.competitive_scaled_rating AS score_before, a.competitive_scaled_rating AS score_after,
+       a.competitive_scaled_rating - b.competitive_scaled_rating AS delta,
+       CASE WHEN b.hex_id IS NULL THEN 'new' WHEN a.hex_id IS NULL THEN 'gone' ELSE 'kept' END AS status
+FROM b FULL OUTER JOIN a ON b.hex_id = a.hex_id
+"""
+
+
+NEW_PLACE_IMPACT_SQL = new_place_impact_sql(**IMPACT_DEFAULT)
