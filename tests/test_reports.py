@@ -15,6 +15,7 @@ CASES = [
     ("zone_density", jobs.zone_density, reports_sql.ZONE_DENSITY_SQL),
     ("top_places_in_zone", jobs.top_places_in_zone, reports_sql.TOP_PLACES_IN_ZONE_SQL),
     ("zone_drilldown", jobs.zone_drilldown, reports_sql.ZONE_DRILLDOWN_SQL),
+    ("delivery_gap_zones", jobs.delivery_gap_zones, reports_sql.DELIVERY_GAP_ZONES_SQL),
 ]
 
 

@@ -543,3 +543,8 @@ def new_place_impact(spark: SparkSession, data_dir: str, place: dict | None = No
     return history.new_place_impact(read_table(spark, data_dir, "place_sightings"),
                                     read_table(spark, data_dir, "cell_contours"), p["latitude"], p["longitude"],
                                     p["rating"], p["userratingcount"], p["hasdelivery"])
+
+
+def delivery_gap_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones with well-rated places but a low delivery share."""
+    return reports.delivery_gap_zones(_zones(spark, data_dir), _kpis(spark, data_dir))

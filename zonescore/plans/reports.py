@@ -86,3 +86,19 @@ def top_places_in_zone(points: DataFrame, k: int = 10) -> DataFrame:
 def zone_drilldown(zones: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The zone rows whose label equals one of ``labels`` exactly."""
     return zones.filter(F.col("zone_label").isin(list(dict.fromkeys(labels))))
+
+
+def delivery_gap_zones(zones: DataFrame, kpis: DataFrame, min_places: int = 3) -> DataFrame:
+    """Zones where well-rated places seldom deliver: a delivery-first newcomer's openings.
+
+    A zone qualifies with at least ``min_places`` places, a shrunk rating
+    above the mean over zones (z_br > 0) and a shrunk delivery share below
+    the share prior (the mean per-cell delivery share).  delivery_gap is
+    how far below the prior its share lies.
+    """
+    prior = kpis.agg(F.avg("share_delivery").alias("_prior"))
+    return (zones.crossJoin(F.broadcast(prior))
+            .filter((F.col("count_places") >= min_places) & (F.col("z_br") > 0)
+                    & (F.col("bayesian_share_delivery") < F.col("_prior")))
+            .select("hex_id", "zone_label", "count_places", "bayesian_avg_rating", "bayesian_share_delivery",
+                    (F.col("_prior") - F.col("bayesian_share_delivery")).alias("delivery_gap")))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the dashboard reports."""
 
-from zonescore.plans.marts_sql import ZONE_SCORES_SQL, PLACE_POINTS_SQL, with_ctes
+from zonescore.plans.marts_sql import _BASE, PLACE_POINTS_SQL, ZONE_SCORES_SQL, with_ctes
 
 SCORE_MAP_SQL = with_ctes("SELECT hex_id, zone_label, competitive_scaled_rating, hex_contour FROM zones",
                           zones=ZONE_SCORES_SQL)
@@ -50,3 +50,10 @@ TOP_PLACES_IN_ZONE_SQL = with_ctes(
 ZONE_DRILLDOWN_SQL = with_ctes(
     "SELECT * FROM zones WHERE zone_label IN ('Zone_001', 'Zone_010', 'Zone_100')",
     zones=ZONE_SCORES_SQL)
+
+DELIVERY_GAP_ZONES_SQL = with_ctes(
+    """SELECT s.hex_id, s.zone_label, s.count_places, s.bayesian_avg_rating, s.bayesian_share_delivery,
+              p.prior - s.bayesian_share_delivery AS delivery_gap
+       FROM scored s JOIN cells c ON s.hex_id = c.hex_id
+       CROSS JOIN (SELECT avg(share_delivery) AS prior FROM kpis) p
+       WHERE s.count_places >= 3 AND s.z_br > 0 AND s.bayesian_share_delivery < p.prior""", **_BASE)
