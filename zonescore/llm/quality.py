@@ -88,8 +88,8 @@ def _fit(row: np.ndarray, word: np.ndarray, form: np.ndarray, grade: np.ndarray,
     return parts[:size], parts[size:size + _FORM], np.array([parts[-2], parts[-2] + np.exp(parts[-1])])
 
 
-def train(rated: DataFrame, most: int = 8_000, least_documents: int = 4, steps: int = 150,
-          shrink: float = 0.3) -> GradeModel:
+def train(rated: DataFrame, most: int = 8_000, least_documents: int = 4, steps: int = 500,
+          shrink: float = 4.0) -> GradeModel:
     """Fit on rows of (text, grade), at most about ``most`` documents of each grade.
 
     The sample is cut by a hash of the text.  Words that fewer than
