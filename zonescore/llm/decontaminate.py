@@ -69,7 +69,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, words: int = 5, perce
              .filter(F.size("cells") > 0))
     found = stored(found, "benchmark-hits")
     # Hashes are compared as unsigned numbers, by flipping the sign bit.
-    unsigned = lambda c: F.col(c).bitwiseXOR(F.lit(-2**63))
+    unsigned = lambda c: F.col(c).bitwiseXOR(F.lit(-2**63))
     minima = items.select("part", "item_id", F.explode("signature").alias("cell"))
     ceiling = minima.agg(F.max(unsigned("cell"))).first()[0]
     offered = (found.select("doc_id", F.col("cells").alias("held"), F.explode("cells").alias("cell"))

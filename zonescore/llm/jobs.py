@@ -78,8 +78,7 @@ def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     ratings = _table(spark, data_dir, "labels").select(
         "doc_id", quality.grade(F.col("quality"), F.col("toxic")).alias("grade"))
-    model = quality.train(documents.join(ratings, "doc_id"))
-    return quality.predict(documents, model).drop("text")
+    return quality.predict(documents, quality.train(documents, ratings)).drop("text")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

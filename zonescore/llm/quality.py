@@ -71,7 +71,7 @@ def _fit(row: np.ndarray, word: np.ndarray, form: np.ndarray, grade: np.ndarray,
     m, v = np.zeros_like(parts), np.zeros_like(parts)
     share = np.array([(grade == g).sum() for g in range(GRADES)])
     balance = (n / np.maximum(share, 1) / GRADES)[grade] ** 0.5
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -50, 50)))
     for t in range(1, steps + 1):
         w, f, low, gap = parts[:size], parts[size:size + _FORM], parts[-2], np.exp(parts[-1])
         score = np.bincount(row, w[word], n) + form @ f
@@ -88,20 +88,24 @@ def _fit(row: np.ndarray, word: np.ndarray, form: np.ndarray, grade: np.ndarray,
     return parts[:size], parts[size:size + _FORM], np.array([parts[-2], parts[-2] + np.exp(parts[-1])])
 
 
-def train(rated: DataFrame, most: int = 8_000, least_documents: int = 4, steps: int = 500,
+def train(documents: DataFrame, ratings: DataFrame, most: int = 4_000, least_documents: int = 4, steps: int = 500,
           shrink: float = 4.0) -> GradeModel:
-    """Fit on rows of (text, grade), at most about ``most`` documents of each grade.
+    """Fit on documents (doc_id, text) and their ratings (doc_id, grade).
 
-    The sample is cut by a hash of the text.  Words that fewer than
-    ``least_documents`` sampled documents hold are left out.  Rows without text
-    or grade are not used; without any row every grade is as likely.
+    At most about ``most`` ratings of each grade are used, cut by a hash of
+    doc_id; that bounds the list of ids sent to every task to find their texts
+    without a shuffle.  Words that fewer than ``least_documents`` sampled
+    documents hold are left out.  Rows without text or grade are not used;
+    without any row every grade is as likely.
     """
-    some = rated.filter("text is not null and grade is not null").select(
-        F.col("grade").cast("int").alias("grade"), "text")
+    some = ratings.filter("doc_id is not null and grade is not null").select(
+        "doc_id", F.col("grade").cast("int").alias("grade"))
     share = F.lit(0.0)
     for r in some.groupBy("grade").count().collect():
         share = F.when(F.col("grade") == r["grade"], min(1.0, most / r["count"])).otherwise(share)
-    some = some.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    some = some.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    some = (documents.filter("text is not null").select("doc_id", "text").join(F.broadcast(some), "doc_id")
+            .select("grade", "text"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

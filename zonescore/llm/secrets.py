@@ -36,7 +36,7 @@ def blob_id(text: Column) -> Column:
 
 def _findings(rule: str, rank: int, text: Column) -> Column:
     _, pattern, least = RULES[rule]
-    long_enough = lambda s: F.length(F.regexp_extract(s["value"], pattern, 1)) >= least
+    long_enough = lambda s: F.length(F.regexp_extract(s["value"], pattern, 1)) >= least
     return of_kind(rule, rank, F.filter(located(text, pattern, F.col(f"_{rule}")), long_enough))
 
 
@@ -59,7 +59,7 @@ def scan(paths: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     rows = (paths.select("doc_id", text.alias("text")).join(todo, "doc_id")
             .filter(blob_id(F.col("text")) == F.col("blob")))
     unseen = {r: ~F.array_contains("done", f"{r}@{v[0]}") for r, v in RULES.items()}
-    hint = lambda r: F.col("text").contains(HINTS[r]) if r in HINTS else F.lit(True)
+    hint = lambda r: F.col("text").contains(HINTS[r]) if r in HINTS else F.lit(True)
     rows = rows.withColumns({f"_{r}": found(F.col("text"), RULES[r][1], unseen[r] & hint(r)) for r in RULES})
     results = F.array(*[F.when(unseen[r], F.struct(F.lit(r).alias("rule"), F.lit(v[0]).alias("version"),
                                                    _findings(r, i, F.col("text")).alias("spans")))

@@ -28,7 +28,7 @@ def located(text: Column, pattern: str, values: Column, context: int = 0) -> Col
     are kept as well.
     """
     gaps = F.split(text, pattern, -1)
-    near = lambda x, f: f(x) if context else F.lit("")
+    near = lambda x, f: f(x) if context else F.lit("")
     steps = F.transform(F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("gap"),
                                      F.slice(gaps, 2, F.size(values)).alias("next")),
                         lambda x: F.struct(x["value"].alias("value"), F.length(x["value"]).alias("n"),
