@@ -65,7 +65,7 @@ def _descend(x: np.ndarray, y: np.ndarray, classes: int, size: int, passes: int)
     rng = np.random.default_rng(7)
     parts = [rng.normal(0, 0.5, (BUCKETS, size)), rng.normal(0, 0.1, (size, classes)), np.zeros(classes)]
     speed = [np.full_like(p, 1e-8) for p in parts]
-    scale = 1 / np.maximum(np.sqrt((x.astype(np.float64) ** 2).mean(axis=0)), 1e-4)
+    scale = 1 / np.maximum(np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)), 1e-4)
     for _ in range(passes):
         order = rng.permutation(len(x))
         for at in range(0, len(x), 64):
@@ -84,7 +84,7 @@ def _descend(x: np.ndarray, y: np.ndarray, classes: int, size: int, passes: int)
     return (scale[:, None] * parts[0] / BUCKETS ** 0.5) @ parts[1], parts[2]
 
 
-def train(labelled: DataFrame, per_language: int = 600, size: int = 8, passes: int = 12,
+def train(labelled: DataFrame, per_language: int = 300, size: int = 8, passes: int = 20,
           precision: float = 0.99) -> LanguageModel:
     """Fit a model on rows of (text, lang).
 
