@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from zonescore import jobs
 from zonescore.plans import ingest, ingest_sql
 from zonescore.sources import tables
+from zonescore.sources.responses import decode_places
 
 CASES = [
     ("read_responses", jobs.read_responses, ingest_sql.READ_RESPONSES_SQL),
@@ -94,3 +95,25 @@ def test_ingesting_twice_leaves_scores_unchanged(spark, small_dir, tmp_path):
     ingest.run_ingest(resp, s_path, c_path, q_path, dt.datetime(2026, 1, 2),
                       spark.read.parquet(s_path), spark.read.parquet(c_path))
     assert sorted(scores()) == first
+
+
+def test_bodies_are_decoded_strictly(spark):
+    """Made-up bodies: wrong types become NULL, and text that is not one JSON object has no places."""
+    bodies = ['{"places":[{"id":123,"displayName":{"text":{"a":1}}}]}', '{"places":[]} tail', '{"places":[]},{"places":[]}',
+              "{'places':[]}", '{"places":[{"id":"x","rating":4,"displayName":{"text":"n"}},null]}', "", "[1]", None]
+    got = [r[0] for r in spark.createDataFrame(list(enumerate(bodies)), "i int, body string").orderBy("i").select(
+        decode_places("body")).collect()]
+    assert got[0][0]["id"] is None and got[0][0]["displayName"]["text"] is None
+    assert got[4][0]["id"] == "x" and got[4][0]["rating"] == 4.0 and got[4][0]["displayName"]["text"] == "n"
+    assert got[4][1] is None and [got[i] for i in (1, 2, 3, 5, 6, 7)] == [None] * 6
+
+
+def test_counts_of_calls_without_places_are_not_negative(spark):
+    row = (1, 1, dt.datetime(2026, 1, 1), 200, None, None)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([row], "response_seq long, probe_id long, requested_at timestamp_ntz, status int, "
+                                          "error string, body string")
+        assert ingest.response_status_summary(df).first()["places"] == 0
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

@@ -1,5 +1,6 @@
 """Mart rebuilds and the sweep-ingest-rebuild refresh."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -54,3 +55,16 @@ def test_resumed_refresh_appends_once(spark, small_dir):
     jobs.area_refresh(spark, small_dir, work, run_id="r2")      # a new run sweeps again
     assert log_rows() == 2 * once - before
     assert spark.read.parquet(stored).count() == before         # stored history untouched
+
+
+def test_append_completes_beside_other_writers(spark, tmp_path):
+    """Rows of another writer or a partly finished append do not hide rows that are missing."""
+    schema = tables.CELL_CONTOURS
+    at = dt.datetime(2026, 1, 1)
+    rows = [(i, f"{i:016x}", "[]", at) for i in range(1, 6)]
+    pending, log = f"{tmp_path}/pending", f"{tmp_path}/log"
+    spark.createDataFrame(rows, schema).write.parquet(pending)
+    spark.createDataFrame([rows[1], (99, "f" * 16, "[]", at)], schema).write.parquet(log)
+    for _ in range(2):
+        pipeline._append_once(spark, pending, [log], schema, "hex_id")
+    assert sorted(r["id"] for r in spark.read.parquet(log).collect()) == [1, 2, 3, 4, 5, 99]

@@ -8,6 +8,7 @@ The jobs read the whole tables and leave planning to Catalyst; the
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -404,9 +405,11 @@ def rebuild_marts(spark: SparkSession, data_dir: str, out_root: str | None = Non
 
 
 def area_refresh(spark: SparkSession, data_dir: str, work_root: str | None = None,
-                 run_id: str = "refresh") -> DataFrame:
+                 run_id: str | None = None) -> DataFrame:
     """Sweep the study areas, append what was found to both raw logs, rebuild the marts.
 
+    Every call is a new sweep, unless ``run_id`` names an earlier one to resume.
+
     The stored logs under ``data_dir`` stay read-only: each log is read as
     the stored table plus an append folder under ``work_root`` (a new shared
     folder when not given), which receives the new rows.
@@ -416,7 +419,7 @@ def area_refresh(spark: SparkSession, data_dir: str, work_root: str | None = Non
         spark, _rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"),
         [table_path(data_dir, "place_sightings"), f"{root}/raw/place_sightings"],
         [table_path(data_dir, "cell_contours"), f"{root}/raw/cell_contours"],
-        f"{root}/marts", run_id)
+        f"{root}/marts", run_id or uuid.uuid4().hex)
 
 
 # Continuous jobs, run here until the stored logs are consumed ----------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HEX_ID_PATTERN = "^[0-9a-f]{16}$"
+HEX_ID_PATTERN = r"\A[0-9a-f]{16}\z"
 
 
 def raw_load_audit(sightings: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def run_ingest(responses: DataFrame, sightings_path: str, contours_path: str, qu
 def response_status_summary(responses: DataFrame) -> DataFrame:
     """Calls per (day, outcome) and the place elements they returned (only 'ok' calls count)."""
     o = outcome()
-    places = F.when(o == "ok", F.coalesce(F.size(decode_places("body")), F.lit(0))).otherwise(F.lit(0))
+    places = F.when(o == "ok", F.coalesce(F.array_size(decode_places("body")), F.lit(0))).otherwise(F.lit(0))
     return (responses.select(F.to_date("requested_at").alias("day"), o.alias("outcome"),
                              places.alias("_n"))
             .groupBy("day", "outcome")
@@ -190,4 +190,4 @@ def latest_response_per_probe(responses: DataFrame) -> DataFrame:
     ok = responses.filter(outcome() == "ok").select("probe_id", "response_seq", "requested_at", "body")
     latest = latest_per_key(ok, "probe_id", ts="requested_at", tie="response_seq")
     return latest.select("probe_id", "response_seq", "requested_at",
-                         F.coalesce(F.size(decode_places("body")), F.lit(0)).cast("int").alias("places"))
+                         F.coalesce(F.array_size(decode_places("body")), F.lit(0)).cast("int").alias("places"))

@@ -86,15 +86,17 @@ def read_log(spark: SparkSession, paths: Sequence[str], schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*existing)
 
 
-def _append_once(spark: SparkSession, pending_path: str, log_paths: Sequence[str], schema) -> None:
-    """Append the stored pending rows to the log's last folder unless the log already holds them."""
-    pending = spark.read.parquet(pending_path)
-    first = pending.agg(F.min("id")).first()[0]
-    if first is None:
-        return
-    top = read_log(spark, log_paths, schema).agg(F.max("id")).first()[0]
-    if top is None or top < first:
-        tables.append_rows(pending, log_paths[-1])
+def _append_once(spark: SparkSession, pending_path: str, log_paths: Sequence[str], schema, key: str) -> None:
+    """Append the stored pending rows that the log does not hold yet to its last folder.
+
+    Rows are told apart by id, ``key`` and load time, so neither rows of other
+    writers nor a partly committed append hide rows that are still missing.
+    """
+    same = ["id", key, "inserted_at"]
+    held = read_log(spark, log_paths[-1:], schema).select(*same)
+    missing = spark.read.schema(schema).parquet(pending_path).join(held, same, "left_anti").checkpoint()
+    if not missing.isEmpty():
+        tables.append_rows(missing.select(*schema.fieldNames()), log_paths[-1])
 
 
 def _stored(spark: SparkSession, path: str) -> bool:
@@ -120,8 +122,8 @@ def area_refresh(spark: SparkSession, rings: DataFrame, catalogue: DataFrame, si
                                                  _run_time(sightings, contours))
         new_contours.write.mode("overwrite").parquet(f"{pending}/contours")
         new_sightings.write.mode("overwrite").parquet(f"{pending}/sightings")
-    _append_once(spark, f"{pending}/contours", contours_paths, tables.CELL_CONTOURS)
-    _append_once(spark, f"{pending}/sightings", sightings_paths, tables.PLACE_SIGHTINGS)
+    _append_once(spark, f"{pending}/contours", contours_paths, tables.CELL_CONTOURS, "hex_id")
+    _append_once(spark, f"{pending}/sightings", sightings_paths, tables.PLACE_SIGHTINGS, "id_location")
     rebuild_marts(spark, read_log(spark, sightings_paths, tables.PLACE_SIGHTINGS),
                   read_log(spark, contours_paths, tables.CELL_CONTOURS), marts_root)
     return spark.read.parquet(f"{marts_root}/restaurants_competitiveness")

@@ -15,7 +15,7 @@ from zonescore.session import ensure_checkpoint_dir
 
 
 def nearby_search(requests: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP,
-                  prune: bool | None = None) -> DataFrame:
+                  prune: bool = True) -> DataFrame:
     """Per requested probe, the nearest matching catalogue places within its radius, up to ``cap``."""
     probes = S.prepare_probes(requests)
     return (S.nearest_places(probes, S.bin_places(catalogue), ["probe_id"], cap, prune)
@@ -41,7 +41,7 @@ def sweep_probes(rings: DataFrame) -> DataFrame:
 
 
 def sweep_area(rings: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP,
-               prune: bool | None = None) -> DataFrame:
+               prune: bool = True) -> DataFrame:
     """Search every covering cell centre of every valid area, as one join."""
     key = ["area_id", "probe_hex_id"]
     return (S.nearest_places(sweep_probes(rings), S.bin_places(catalogue), key, cap, prune)
