@@ -67,3 +67,17 @@ def test_concave_ring(spark):
                                 "id_location string, latitude double, longitude double")
     got = {r["id_location"] for r in polygons.points_in_areas(pts, rings).collect()}
     assert got == {"in"}
+
+
+def test_jobs_report_rejected_areas(spark, tmp_path):
+    tiny = [-12.0, -77.0, -12.0, -77.0000001, -12.0000001, -77.0]
+    large = [-12.0, -77.0, -12.0, -77.02, -12.02, -77.02, -12.02, -77.0]
+    rows = [(1, large), (2, []), (3, None), (4, [0.0, 1.0, 2.0]), (5, tiny)]
+    spark.createDataFrame(rows, "area_id long, coordinates array<double>").write.parquet(
+        str(tmp_path / "search_areas.parquet"))
+    want = {2: "empty", 3: "null", 4: "odd_length", 5: "empty_cover"}
+    assert dict(map(tuple, jobs.rejected_areas(spark, str(tmp_path)).collect())) == want
+    path = str(tmp_path / "rejects")
+    assert {r[0] for r in jobs.build_polygons(spark, str(tmp_path), path).select("area_id").collect()} == {1, 5}
+    assert {r[0] for r in jobs.cover_polygons(spark, str(tmp_path), path).select("area_id").collect()} == {1}
+    assert dict(map(tuple, spark.read.parquet(path).collect())) == want

@@ -131,3 +131,11 @@ def test_new_place_impact_matches_reference_sql(spark, sf_dir, duck, place):
     want = duck.sql(history_sql.new_place_impact_sql(p["latitude"], p["longitude"], p["rating"],
                                                      p["userratingcount"], p["hasdelivery"])).df()
     assert_same_rows(jobs.new_place_impact(spark, sf_dir, place), want, tol=1e-9)
+
+
+@pytest.mark.parametrize("job", [jobs.merge_staged_places, jobs.merge_staged_cells])
+def test_merging_a_batch_again_leaves_the_stored_table_unchanged(spark, small_dir, tmp_path, job):
+    once = job(spark, small_dir, staged_root=str(tmp_path))
+    again = job(spark, small_dir, staged_root=str(tmp_path))
+    assert once.count() == again.count() > 0 and once.exceptAll(again).isEmpty()
+    assert sorted(x.name for x in tmp_path.glob("v=*")) == ["v=0", "v=1", "v=2"]

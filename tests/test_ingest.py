@@ -117,3 +117,30 @@ def test_counts_of_calls_without_places_are_not_negative(spark):
         assert ingest.response_status_summary(df).first()["places"] == 0
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_interrupted_ingest_resumes_without_lost_or_repeated_rows(spark, small_dir, tmp_path, monkeypatch):
+    append = tables.append_rows
+
+    def fail_on_places(rows, path):
+        if "place_sightings" in path:
+            raise OSError("stopped between the two appends")
+        append(rows, path)
+
+    monkeypatch.setattr(tables, "append_rows", fail_on_places)
+    with pytest.raises(OSError):
+        jobs.ingest_responses(spark, small_dir, str(tmp_path), "first")
+    monkeypatch.undo()
+    assert not (tmp_path / "raw/place_sightings").exists()
+    for _ in range(2):
+        places = jobs.ingest_responses(spark, small_dir, str(tmp_path), "first")
+        contours = jobs.ingest_cell_contours(spark, small_dir, str(tmp_path), "first")
+        for name, rows in (("place_sightings", places), ("cell_contours", contours)):
+            log = spark.read.parquet(str(tmp_path / "raw" / name))
+            assert 0 < log.count() == log.select("id").distinct().count() == rows.count()
+            assert log.select("id").exceptAll(rows.select("id")).isEmpty()
+    elements = jobs.explode_places(spark, small_dir)
+    rejected = spark.read.parquet(str(tmp_path / "runs/first/rejected_places")).count()
+    assert places.count() + rejected == elements.count()
+    following = jobs.ingest_responses(spark, small_dir, str(tmp_path), "second")
+    assert following.agg({"id": "min"}).first()[0] == places.agg({"id": "max"}).first()[0] + 1

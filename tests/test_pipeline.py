@@ -46,7 +46,7 @@ def test_resumed_refresh_appends_once(spark, small_dir):
     before = spark.read.parquet(stored).count()
 
     def log_rows():
-        return pipeline.read_log(spark, [stored, f"{work}/raw/place_sightings"], tables.PLACE_SIGHTINGS).count()
+        return tables.read_log(spark, [stored, f"{work}/raw/place_sightings"], tables.PLACE_SIGHTINGS).count()
 
     jobs.area_refresh(spark, small_dir, work, run_id="r1")
     once = log_rows()
@@ -66,5 +66,5 @@ def test_append_completes_beside_other_writers(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(pending)
     spark.createDataFrame([rows[1], (99, "f" * 16, "[]", at)], schema).write.parquet(log)
     for _ in range(2):
-        pipeline._append_once(spark, pending, [log], schema, "hex_id")
+        tables.append_missing(spark, pending, log, schema, "hex_id")
     assert sorted(r["id"] for r in spark.read.parquet(log).collect()) == [1, 2, 3, 4, 5, 99]

@@ -20,7 +20,8 @@ from zonescore.session import scratch_dir
 from zonescore.sources import export
 from zonescore.sources import responses as responses_source
 from zonescore.sources import versioned
-from zonescore.sources.tables import PLACE_SIGHTINGS, empty_table, read_table, table_path
+from zonescore.sources.tables import (CELL_CONTOURS, PLACE_SIGHTINGS, append_rows, empty_table, read_log, read_table,
+                                      table_path)
 from zonescore.streaming import runs
 
 
@@ -178,16 +179,37 @@ def latest_response_per_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.latest_response_per_probe(read_table(spark, data_dir, "search_responses"))
 
 
-def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sighting rows a run over the whole response log appends (not written here)."""
-    return ingest.new_sightings(explode_places(spark, data_dir),
-                                read_table(spark, data_dir, "place_sightings"), ingest.load_time_now())
+def _ingested(spark: SparkSession, data_dir: str, work_root: str | None, run_id: str | None) -> str:
+    """Ingest the whole response log; the folder with the rows of this run.
+
+    The stored logs under ``data_dir`` stay read-only: new rows go to the
+    append folders ``<work_root>/raw/<log>``, which count as part of the logs.
+    """
+    root, run_id = work_root or scratch_dir(spark, "ingest"), run_id or uuid.uuid4().hex
+    new = {name: f"{root}/raw/{name}" for name in ("place_sightings", "cell_contours")}
+    sightings, contours = (read_log(spark, [table_path(data_dir, name), new[name]], schema) for name, schema in
+                           (("place_sightings", PLACE_SIGHTINGS), ("cell_contours", CELL_CONTOURS)))
+    ingest.run_ingest(read_table(spark, data_dir, "search_responses"), new["place_sightings"], new["cell_contours"],
+                      f"{root}/runs", None, sightings, contours, run_id)
+    return f"{root}/runs/{run_id}"
+
+
+def ingest_responses(spark: SparkSession, data_dir: str, work_root: str | None = None,
+                     run_id: str | None = None) -> DataFrame:
+    """Append the response log's contours, then its places, to the raw logs; the sighting rows appended.
+
+    Fatal responses and incomplete places go to the run's quarantine.  An
+    earlier ``run_id`` under the same ``work_root`` resumes that run.
+    """
+    run = _ingested(spark, data_dir, work_root, run_id)
+    return spark.read.schema(PLACE_SIGHTINGS).parquet(f"{run}/place_sightings")
 
 
-def ingest_cell_contours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contour rows a run over the whole response log appends (not written here)."""
-    return ingest.new_contours(explode_places(spark, data_dir),
-                               read_table(spark, data_dir, "cell_contours"), ingest.load_time_now())
+def ingest_cell_contours(spark: SparkSession, data_dir: str, work_root: str | None = None,
+                         run_id: str | None = None) -> DataFrame:
+    """The contour rows that the same run as in ``ingest_responses`` appends."""
+    run = _ingested(spark, data_dir, work_root, run_id)
+    return spark.read.schema(CELL_CONTOURS).parquet(f"{run}/cell_contours")
 
 
 # Audits -------------------------------------------------------------------
@@ -219,14 +241,31 @@ def _rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return polygons.build_polygons(read_table(spark, data_dir, "search_areas"))[0]
 
 
-def build_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Study areas turned into vertex rings; malformed coordinate lists are left out."""
-    return _rings(spark, data_dir)
+def build_polygons(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Study areas turned into vertex rings.
+
+    Areas with a malformed coordinate list are appended to ``rejects_path``
+    with the reason (a new folder in the shared work folder when not given).
+    """
+    rings, rejects = polygons.build_polygons(read_table(spark, data_dir, "search_areas"))
+    append_rows(rejects, rejects_path or scratch_dir(spark, "rejected_areas"))
+    return rings
+
+
+def cover_polygons(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """The grid cells whose centre lies inside each study area.
+
+    Areas that cover no cell are appended to ``rejects_path`` as in ``build_polygons``.
+    """
+    cells, rejects = polygons.cover_polygons(_rings(spark, data_dir))
+    append_rows(rejects, rejects_path or scratch_dir(spark, "rejected_areas"))
+    return cells
 
 
-def cover_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid cells whose centre lies inside each study area."""
-    return polygons.cover_polygons(_rings(spark, data_dir))[0]
+def rejected_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study areas that no sweep can search, with the reason: null, empty, odd_length or empty_cover."""
+    rings, malformed = polygons.build_polygons(read_table(spark, data_dir, "search_areas"))
+    return malformed.unionByName(polygons.cover_polygons(rings)[1])
 
 
 def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,16 +379,29 @@ def _split_at(log: DataFrame, batch_after_id: int | None) -> tuple[DataFrame, Da
     return log.filter(F.col("id") <= batch_after_id), log.filter(F.col("id") > batch_after_id)
 
 
-def merge_staged_places(spark: SparkSession, data_dir: str, batch_after_id: int | None = None) -> DataFrame:
-    """The staged place table of rows up to ``batch_after_id``, merged with the newer rows."""
-    old, batch = _split_at(read_table(spark, data_dir, "place_sightings"), batch_after_id)
-    return history.merge_staged_places(marts.stage_places(old), batch)
+def _merged(spark: SparkSession, log: DataFrame, batch_after_id: int | None, staged_root: str | None,
+            kind: str) -> DataFrame:
+    """Merge the newer rows of ``log`` into the staged table stored under ``staged_root``.
+
+    Only a table that does not exist yet is first staged from the older rows.
+    """
+    root = staged_root or scratch_dir(spark, f"staged-{kind}")
+    old, batch = _split_at(log, batch_after_id)
+    if versioned.latest_version(spark, root) is None:
+        history.upsert_staged(spark, root, old, kind)
+    return versioned.read_version(spark, root, history.upsert_staged(spark, root, batch, kind))
+
+
+def merge_staged_places(spark: SparkSession, data_dir: str, batch_after_id: int | None = None,
+                        staged_root: str | None = None) -> DataFrame:
+    """The stored staged place table after merging the sightings newer than ``batch_after_id`` into it."""
+    return _merged(spark, read_table(spark, data_dir, "place_sightings"), batch_after_id, staged_root, "places")
 
 
-def merge_staged_cells(spark: SparkSession, data_dir: str, batch_after_id: int | None = None) -> DataFrame:
-    """The staged cell table of rows up to ``batch_after_id``, merged with the newer rows."""
-    old, batch = _split_at(read_table(spark, data_dir, "cell_contours"), batch_after_id)
-    return history.merge_staged_cells(marts.stage_cells(old), batch)
+def merge_staged_cells(spark: SparkSession, data_dir: str, batch_after_id: int | None = None,
+                       staged_root: str | None = None) -> DataFrame:
+    """The stored staged cell table after merging the contours newer than ``batch_after_id`` into it."""
+    return _merged(spark, read_table(spark, data_dir, "cell_contours"), batch_after_id, staged_root, "cells")
 
 
 # Neighbourhoods, chains, sketches and export ---------------------------------
@@ -372,7 +424,7 @@ def chain_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cell_rating_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate rating quartiles and their range per cell, from mergeable sketches."""
-    return sketches.approx_cell_rating_iqr(marts.place_metrics(_staged(spark, data_dir)))
+    return sketches.approx_cell_rating_iqr(_staged(spark, data_dir))
 
 
 def approx_distinct_places_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from zonescore.functions import grid, scoring
 from zonescore.sources import versioned
 from zonescore.operators.relational import earliest_per_key, keep_first_per_key
 from zonescore.plans import marts
+from zonescore.session import ensure_checkpoint_dir
 
 # Moments the registered as-of and comparison jobs use when none are given.
 AS_OF_DEFAULT = dt.datetime(2026, 1, 1)
@@ -147,6 +148,8 @@ def _merge(stored: DataFrame, incoming: DataFrame, key: str, columns: Sequence[s
     the key and the winner is picked by comparing (NULL time, time, id), so
     no window or union has to re-group rows by key.
     """
+    ensure_checkpoint_dir(incoming.sparkSession)
+    incoming = incoming.checkpoint()  # read three times below
     keys = incoming.select(F.col(key).alias("_key"))
     untouched = stored.join(keys, stored[key] == keys["_key"], "left_anti")
     rival = (stored.join(keys, stored[key] == keys["_key"], "left_semi")

@@ -15,6 +15,7 @@ leave only unused contours, never places without a contour.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,27 +153,32 @@ def load_time_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def run_ingest(responses: DataFrame, sightings_path: str, contours_path: str, quarantine_path: str,
+def run_ingest(responses: DataFrame, sightings_path: str, contours_path: str, runs_path: str,
                load_time: dt.datetime | None = None, sightings_log: DataFrame | None = None,
-               contours_log: DataFrame | None = None) -> dict[str, int]:
-    """Append one batch of responses to both raw logs and the quarantine.
-
-    Elements are exploded once and checkpointed, so ids are assigned once and
-    both appends write the same numbering.  Contours are committed before
-    places.  Returns the number of rows appended per destination.
+               contours_log: DataFrame | None = None, run_id: str | None = None) -> dict[str, int]:
+    """Append one batch of responses to both raw logs, contours before places.
+
+    ``<runs_path>/<run_id>`` first receives the rows to append
+    (``cell_contours``, ``place_sightings``) and the quarantine
+    (``fatal_responses``, ``rejected_places``).  Calling again with the same
+    ``run_id`` after a failure appends only what the logs still lack; without
+    one, every call is a new run.  Ids follow the largest one in the given
+    logs.  Returns the number of rows per log.
     """
-    load_time = load_time or load_time_now()
-    ensure_checkpoint_dir(responses.sparkSession)
-    elements = explode_places(responses).checkpoint(eager=True)
-    contours = new_contours(elements, contours_log, load_time).checkpoint(eager=True)
-    places = new_sightings(elements, sightings_log, load_time).checkpoint(eager=True)
-    rejects = rejected_places(elements)
-    fatal = fatal_responses(responses)
-    fatal.write.mode("append").parquet(f"{quarantine_path}/fatal_responses")
-    rejects.write.mode("append").parquet(f"{quarantine_path}/rejected_places")
-    tables.append_rows(contours, contours_path)
-    tables.append_rows(places, sightings_path)
-    return {"cell_contours": contours.count(), "place_sightings": places.count()}
+    spark = responses.sparkSession
+    ensure_checkpoint_dir(spark)
+    run = f"{runs_path}/{run_id or uuid.uuid4().hex}"
+    outputs = ["fatal_responses", "rejected_places", "cell_contours", "place_sightings"]
+    if not all(tables.is_stored(spark, f"{run}/{name}") for name in outputs):
+        load_time = load_time or load_time_now()
+        elements = explode_places(responses).checkpoint()
+        made = [fatal_responses(responses), rejected_places(elements),
+                new_contours(elements, contours_log, load_time), new_sightings(elements, sightings_log, load_time)]
+        for name, rows in zip(outputs, made, strict=True):
+            rows.write.mode("overwrite").parquet(f"{run}/{name}")
+    tables.append_missing(spark, f"{run}/cell_contours", contours_path, tables.CELL_CONTOURS, "hex_id")
+    tables.append_missing(spark, f"{run}/place_sightings", sightings_path, tables.PLACE_SIGHTINGS, "id_location")
+    return {name: spark.read.parquet(f"{run}/{name}").count() for name in outputs[2:]}
 
 
 def response_status_summary(responses: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ areas, appends what it found to both raw logs and rebuilds.
 Each mart is written, then read back for the marts built on it, so every
 later step starts from a stored table instead of re-running the chain above
 it.  A refresh first stores the rows it will append (with their ids and run
-time) in a folder of its run; appending checks the logs' largest ids, so
+time) in a folder of its run; appending adds only rows the logs still lack, so
 resuming a failed run appends nothing twice and reuses the stored rows.
 """
 
@@ -78,32 +78,6 @@ def sweep_rows(rings: DataFrame, catalogue: DataFrame, sightings: DataFrame, con
     return new_contours, new_sightings
 
 
-def read_log(spark: SparkSession, paths: Sequence[str], schema) -> DataFrame:
-    """A raw log stored across several folders or files, read as one table."""
-    existing = [p for p in paths if tables.path_exists(spark, p)]
-    if not existing:
-        return tables.empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(*existing)
-
-
-def _append_once(spark: SparkSession, pending_path: str, log_paths: Sequence[str], schema, key: str) -> None:
-    """Append the stored pending rows that the log does not hold yet to its last folder.
-
-    Rows are told apart by id, ``key`` and load time, so neither rows of other
-    writers nor a partly committed append hide rows that are still missing.
-    """
-    same = ["id", key, "inserted_at"]
-    held = read_log(spark, log_paths[-1:], schema).select(*same)
-    missing = spark.read.schema(schema).parquet(pending_path).join(held, same, "left_anti").checkpoint()
-    if not missing.isEmpty():
-        tables.append_rows(missing.select(*schema.fieldNames()), log_paths[-1])
-
-
-def _stored(spark: SparkSession, path: str) -> bool:
-    """Whether a write job committed ``path`` (its success marker is there)."""
-    return tables.path_exists(spark, f"{path}/_SUCCESS")
-
-
 def area_refresh(spark: SparkSession, rings: DataFrame, catalogue: DataFrame, sightings_paths: Sequence[str],
                  contours_paths: Sequence[str], marts_root: str, run_id: str) -> DataFrame:
     """Sweep, append contours then sightings, rebuild the marts; returns the new zone table.
@@ -115,15 +89,15 @@ def area_refresh(spark: SparkSession, rings: DataFrame, catalogue: DataFrame, si
     from them, and a new ``run_id`` starts a new sweep.
     """
     pending = f"{marts_root}/_refresh/{run_id}"
-    if not (_stored(spark, f"{pending}/sightings") and _stored(spark, f"{pending}/contours")):
-        sightings = read_log(spark, sightings_paths, tables.PLACE_SIGHTINGS)
-        contours = read_log(spark, contours_paths, tables.CELL_CONTOURS)
+    if not (tables.is_stored(spark, f"{pending}/sightings") and tables.is_stored(spark, f"{pending}/contours")):
+        sightings = tables.read_log(spark, sightings_paths, tables.PLACE_SIGHTINGS)
+        contours = tables.read_log(spark, contours_paths, tables.CELL_CONTOURS)
         new_contours, new_sightings = sweep_rows(rings, catalogue, sightings, contours,
                                                  _run_time(sightings, contours))
         new_contours.write.mode("overwrite").parquet(f"{pending}/contours")
         new_sightings.write.mode("overwrite").parquet(f"{pending}/sightings")
-    _append_once(spark, f"{pending}/contours", contours_paths, tables.CELL_CONTOURS, "hex_id")
-    _append_once(spark, f"{pending}/sightings", sightings_paths, tables.PLACE_SIGHTINGS, "id_location")
-    rebuild_marts(spark, read_log(spark, sightings_paths, tables.PLACE_SIGHTINGS),
-                  read_log(spark, contours_paths, tables.CELL_CONTOURS), marts_root)
+    tables.append_missing(spark, f"{pending}/contours", contours_paths[-1], tables.CELL_CONTOURS, "hex_id")
+    tables.append_missing(spark, f"{pending}/sightings", sightings_paths[-1], tables.PLACE_SIGHTINGS, "id_location")
+    rebuild_marts(spark, tables.read_log(spark, sightings_paths, tables.PLACE_SIGHTINGS),
+                  tables.read_log(spark, contours_paths, tables.CELL_CONTOURS), marts_root)
     return spark.read.parquet(f"{marts_root}/restaurants_competitiveness")

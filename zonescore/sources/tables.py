@@ -7,6 +7,8 @@ unexpected layout fails early instead of flowing through with wrong types.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -115,3 +117,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a write job committed ``path`` (its success marker is there)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def read_log(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """A raw log stored across several folders or files, read as one table."""
+    existing = [p for p in paths if path_exists(spark, p)]
+    if not existing:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*existing)
+
+
+def append_missing(spark: SparkSession, pending_path: str, log_path: str, schema: T.StructType, key: str) -> None:
+    """Append the stored pending rows that the log does not hold yet.
+
+    Rows are told apart by id, ``key`` and load time, so neither rows of other
+    writers nor a partly committed append hide rows that are still missing.
+    """
+    same = ["id", key, "inserted_at"]
+    held = read_log(spark, [log_path], schema).select(*same)
+    missing = spark.read.schema(schema).parquet(pending_path).join(held, same, "left_anti").checkpoint()
+    if not missing.isEmpty():
+        append_rows(missing.select(*schema.fieldNames()), log_path)
