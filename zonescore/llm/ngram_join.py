@@ -73,6 +73,19 @@ def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after joining those that ``links`` (a, b) connect.
+
+    Groups join as a whole, so their components stand for them in the graph.
+    """
+    ends = [groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("a", "b")]
+    pairs = links.join(ends[0], "a").join(ends[1], "b").select("group_a", "group_b").distinct()
+    nodes = pairs.select(F.explode(F.array("group_a", "group_b")).alias("node"))
+    whole = (connected_components(nodes, pairs, "node", "group_a", "group_b")
+             .select(F.col("node").alias("component"), F.col("component").alias("whole")))
+    return groups.join(whole, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
 def ngram_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by n-gram overlap: (doc_id, n_shingles, component_id).
 
@@ -138,7 +151,7 @@ def ngram_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
             .select(*_pair("node", "other")).distinct().join(tried, ["a", "b"], "left_anti"))
     more = stored(_linked(rest, rows, percent), "ngram-more-links")
     if not more.isEmpty():
-        groups = stored(connected_components(rows, links.unionByName(more), "node", "a", "b"), "ngram-groups")
+        groups = stored(_joined_groups(groups, more), "ngram-groups")
 
     same = (some.groupBy("digest").agg(F.min("doc_id").alias("node"))
             .join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component")))
