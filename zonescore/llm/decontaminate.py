@@ -36,7 +36,7 @@ def _item_table(benchmark: DataFrame, words: int, percent: int) -> DataFrame:
                                       F.floor(F.log2(n)).cast("int").alias("part"))
 
 
-def _bitmap(items: DataFrame) -> np.ndarray:
+def hash_bitmap(items: DataFrame) -> np.ndarray:
     """One bit per hash prefix that occurs in an item; its size does not depend on the items."""
     place = F.shiftrightunsigned("cell", 64 - BITMAP_BITS)
     bits = (items.select(F.explode("cells").alias("cell")).select(place.alias("p")).groupBy(F.shiftright("p", 5).alias("word"))
@@ -55,7 +55,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, words: int = 5, perce
     also where ids repeat; of repeated ids the fullest match is reported.
     """
     items = stored(_item_table(benchmark.filter("item_id is not null"), words, percent), "benchmark-items")
-    known = documents.sparkSession.sparkContext.broadcast(np.packbits(_bitmap(items)))
+    known = documents.sparkSession.sparkContext.broadcast(np.packbits(hash_bitmap(items)))
 
     def seen(hashes: np.ndarray) -> tuple:
         bits = known.value

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonescore.llm.decontaminate import BITMAP_BITS, hash_bitmap
 from zonescore.llm.store import stored
 from zonescore.llm.words import mixed
 
@@ -137,7 +138,18 @@ def deduplicate(old: DataFrame, new: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit("")).alias("text")
     wanted = pairs.select(F.col("last_id").alias("doc_id"), "digest").unionByName(
         pairs.select(F.col("old_id").alias("doc_id"), "digest"))
-    texts = (old.select("doc_id", text).unionByName(new.select("doc_id", text)).join(wanted, "doc_id")
+    # A bitmap of fixed size keeps nearly all other texts out of the shuffle.
+    marked = hash_bitmap(wanted.select(F.array(F.xxhash64("doc_id")).alias("cells")))
+    known = old.sparkSession.sparkContext.broadcast(np.packbits(marked))
+
+    @F.pandas_udf("boolean")
+    def may_be_wanted(hashes: pd.Series) -> pd.Series:
+        at = hashes.to_numpy().view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+        bit = known.value[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1)
+        return pd.Series(bit.astype(bool))
+
+    texts = (old.select("doc_id", text).unionByName(new.select("doc_id", text))
+             .filter(may_be_wanted(F.xxhash64("doc_id"))).join(wanted, "doc_id")
              .filter(F.sha2("text", 256) == F.col("digest")))
     differ = (texts.groupBy("digest").agg(F.min("text").alias("x"), F.max("text").alias("y"))
               .filter("x != y").select("digest"))
