@@ -12,7 +12,7 @@ not the whole loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from zonescore.session import ensure_checkpoint_dir
@@ -40,8 +40,9 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _normalise(linked, "u", "m")
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.join(y, ["u", "v"], "left_anti").isEmpty() and y.join(x, ["u", "v"], "left_anti").isEmpty()
+def _state(e: DataFrame) -> Row:
+    """Number and 128-bit checksum of the distinct edges; equal only while a round changes nothing."""
+    return e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
@@ -53,11 +54,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = _normalise(edges, src, dst).checkpoint()
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if _same(nxt, e):
-            break
-        e = nxt
+    before, now = None, _state(e)
+    while now != before:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, now = now, _state(e)
     # Each component is now a star around its smallest node.
     centre = e.select(F.col("v").alias(node), F.col("u").alias("_c")).groupBy(node).agg(
         F.min("_c").alias("_c"))
