@@ -88,16 +88,17 @@ def train(labelled: DataFrame, per_language: int = 300, size: int = 8, passes: i
           precision: float = 0.99) -> LanguageModel:
     """Fit a model on rows of (text, lang).
 
-    At most ``per_language`` documents of each language are used, those with
-    the smallest hash of their text, so the sample does not depend on how the
-    table is stored.  Only their subword shares reach the driver.  Every fifth
+    At most ``per_language`` different texts of each language are used, those
+    with the smallest hash, so the sample depends neither on how the table is
+    stored nor on how often a text is repeated.  Only their subword shares
+    reach the driver.  Every fifth
     document is kept for calibration: one temperature, then the lowest
     threshold above which at least ``precision`` of the predictions are right.
     Rows without text, letter or language are not used.
     """
     some = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(HAS_LETTER))
             .select("lang", F.xxhash64("text").alias("h"), "text"))
-    bound = some.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    bound = some.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()
     if not bound:
         return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 0.0)
     # Hashes are uniform, so a cut of the hash range leaves a few more rows than needed, and no sort of all texts.
@@ -105,7 +106,7 @@ def train(labelled: DataFrame, per_language: int = 300, size: int = 8, passes: i
     for row in bound:
         share = min(1.0, 2 * per_language / row["n"] + 20 / row["n"])
         cut = F.when(F.col("lang") == row["lang"], F.lit(share)).otherwise(cut)
-    some = some.filter(F.pmod("h", F.lit(1_000_003)) < cut * 1_000_003)
+    some = some.filter(F.pmod("h", F.lit(1_000_003)) < cut * 1_000_003).dropDuplicates(["lang", "h"])
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
