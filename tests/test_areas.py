@@ -7,7 +7,7 @@ from tests.compare import assert_same_rows
 from zonescore import jobs
 from zonescore.functions import grid
 from zonescore.operators import polygons
-from zonescore.plans import areas_sql
+from zonescore.plans import areas_sql, marts
 
 CASES = [
     ("build_polygons", jobs.build_polygons, areas_sql.BUILD_POLYGONS_SQL),
@@ -81,3 +81,15 @@ def test_jobs_report_rejected_areas(spark, tmp_path):
     assert {r[0] for r in jobs.build_polygons(spark, str(tmp_path), path).select("area_id").collect()} == {1, 5}
     assert {r[0] for r in jobs.cover_polygons(spark, str(tmp_path), path).select("area_id").collect()} == {1}
     assert dict(map(tuple, spark.read.parquet(path).collect())) == want
+
+
+def test_each_area_is_scored_like_a_population_of_its_own(spark, small_dir):
+    """Scoring the places of one area alone gives that area's rows."""
+    columns = ["hex_id", "zone_label", "competitive_rating", "competitive_scaled_rating"]
+    every = jobs.area_zone_scores(spark, small_dir).select("area_id", *columns).toPandas()
+    staged, cells = jobs.stage_places(spark, small_dir), jobs.stage_cells(spark, small_dir)
+    members = jobs.place_in_areas(spark, small_dir)
+    area = every["area_id"].value_counts().index[0]
+    alone = marts.zone_scores(marts.cell_kpis(staged.join(members.filter(F.col("area_id") == int(area)), "id_location")),
+                              cells)
+    assert_same_rows(alone.select(*columns), every.loc[every["area_id"] == area, columns], tol=1e-9)

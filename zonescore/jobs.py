@@ -602,4 +602,5 @@ def new_place_impact(spark: SparkSession, data_dir: str, place: dict | None = No
 
 def delivery_gap_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones with well-rated places but a low delivery share."""
-    return reports.delivery_gap_zones(_zones(spark, data_dir), _kpis(spark, data_dir))
+    kpis = _kpis(spark, data_dir)
+    return reports.delivery_gap_zones(marts.zone_scores(kpis, _staged_cells(spark, data_dir)), kpis)

@@ -193,7 +193,6 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
 
 def latest_response_per_probe(responses: DataFrame) -> DataFrame:
     """The newest 'ok' call of every probe (ties to the larger response_seq)."""
-    ok = responses.filter(outcome() == "ok").select("probe_id", "response_seq", "requested_at", "body")
-    latest = latest_per_key(ok, "probe_id", ts="requested_at", tie="response_seq")
-    return latest.select("probe_id", "response_seq", "requested_at",
-                         F.coalesce(F.array_size(decode_places("body")), F.lit(0)).cast("int").alias("places"))
+    places = F.coalesce(F.array_size(decode_places("body")), F.lit(0)).cast("int").alias("places")
+    ok = responses.filter(outcome() == "ok").select("probe_id", "response_seq", "requested_at", places)
+    return latest_per_key(ok, "probe_id", ts="requested_at", tie="response_seq")
