@@ -44,8 +44,8 @@ def scan(paths: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """New ledger rows: one per content and rule version that ``ledger`` lacks.
 
     ``paths`` has doc_id (the version of a path) and text; a null text is the
-    empty content.  Rows without doc_id are scanned only if another row holds
-    the same content.
+    empty content.  A content is fetched through its smallest doc_id, or by its
+    digest if only rows without doc_id hold it.
     """
     blobs = (paths.select("doc_id", blob_id(F.col("text")).alias("blob")).groupBy("blob")
              .agg(F.min("doc_id").alias("doc_id")))
@@ -57,7 +57,10 @@ def scan(paths: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
                 .filter(F.size(F.array_except(F.array(*[F.lit(f"{r}@{v[0]}") for r, v in RULES.items()]), "done")) > 0))
     text = F.coalesce("text", F.lit(""))
     rows = (paths.select("doc_id", text.alias("text")).join(todo, "doc_id")
-            .filter(blob_id(F.col("text")) == F.col("blob")))
+            .filter(blob_id(F.col("text")) == F.col("blob")).select("blob", "done", "text"))
+    nameless = (paths.filter("doc_id is null").select(blob_id(F.col("text")).alias("blob"), text.alias("text"))
+                .dropDuplicates(["blob"]))
+    rows = rows.unionByName(nameless.join(todo.filter("doc_id is null").select("blob", "done"), "blob"))
     unseen = {r: ~F.array_contains("done", f"{r}@{v[0]}") for r, v in RULES.items()}
     hint = lambda r: F.col("text").contains(HINTS[r]) if r in HINTS else F.lit(True)
     rows = rows.withColumns({f"_{r}": found(F.col("text"), RULES[r][1], unseen[r] & hint(r)) for r in RULES})
