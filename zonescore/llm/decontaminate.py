@@ -2,10 +2,9 @@
 
 An item is short and a document may be long, so their similarity is tiny even
 when the document holds the whole item; what counts is containment, the share
-of the item's word n-grams found in the document.  Items are partitioned by
-size.  In each partition an item is represented by its smallest n-gram hashes,
-one more than it may lack, and the partition's largest such hash is a ceiling:
-a document needs to offer only its hashes below it.  A shared hash makes a
+of the item's word n-grams found in the document.  An item is represented by its
+smallest n-gram hashes, one more than it may lack, and the largest such hash of
+all items is a ceiling: a document needs to offer only its hashes up to it.  A shared hash makes a
 candidate, which is then verified by exact containment of the whole item.
 
 Documents are read once.  A bitmap of fixed size marks the hashes of all
