@@ -6,11 +6,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonescore.llm import (decontaminate, exact_dedup, language_id, line_dedup, mixing, ngram_join, pii, quality,
-                           secrets, url_filter)
+from zonescore.llm import (bpe, decontaminate, exact_dedup, language_id, line_dedup, mixing, ngram_join, pii,
+                           quality, secrets, url_filter)
 
 #: Site rules of the URL job: verdict, host, start of the path.
 URL_RULES = (
@@ -89,3 +91,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind and the place of every span."""
     return secrets.secret_report(_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them.
+
+    ``ranks_path`` is a rank file of a byte-level BPE vocabulary, by default
+    the one for many languages in the folder that ``TOKENIZER_DIR`` names.
+    """
+    codec = bpe.Codec(spark, ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(bpe.little_endian("ids"), 256).alias("ids_sha256"),
+                          F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
