@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.llm import (bpe, decontaminate, exact_dedup, language_id, line_dedup, mixing, ngram_join, pii,
-                           quality, secrets, url_filter)
+                           quality, secrets, url_filter, whitening)
 
 #: Site rules of the URL job: verdict, host, start of the path.
 URL_RULES = (
@@ -104,3 +104,15 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(bpe.little_endian("ids"), 256).alias("ids_sha256"),
                           F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Every usable embedding along the directions of largest variance, scaled to variance 1; a row per component."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    rows, model, error = whitening.whiten(vectors, "embedding", components)
+    shares = [v / model.total for v in model.variances] if model else []
+    explained = F.array(*[F.lit(float(x)) for x in shares]).cast("array<double>")
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("i")).alias("explained"),
+                    F.lit(error).alias("identity_error")))
