@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonescore.llm import (bpe, decontaminate, exact_dedup, language_id, line_dedup, mixing, ngram_join, pii,
-                           quality, secrets, url_filter, whitening)
+from zonescore.llm import (bpe, decontaminate, exact_dedup, language_id, lexical_search, line_dedup, mixing, ngram_join,
+                           pii, quality, secrets, url_filter, whitening)
 
 #: Site rules of the URL job: verdict, host, start of the path.
 URL_RULES = (
@@ -116,3 +116,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16
             .select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
                     "deviation", "whitened", F.get(explained, F.col("i")).alias("explained"),
                     F.lit(error).alias("identity_error")))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
