@@ -31,8 +31,8 @@ from pyspark.sql.types import BinaryType
 from zonescore.llm.words import mixed
 
 BLOCK = 1 << 20
-#: Merged pre-tokens that a task remembers.
-REMEMBERED = 200_000
+#: Merged pre-tokens to remember from block to block.
+REMEMBERED = 100_000
 _BORDER = re.compile(r"(?<=\S)(?=[ \n])")
 _LETTER, _DIGIT, _SIGN, _WHITE, _END = range(5)
 
@@ -191,7 +191,6 @@ class Vocabulary:
         for token, rank in ranks.items():
             if len(token) == 2:
                 self.pairs[token[0] << 8 | token[1]] = rank
-        self.merged: dict[bytes, bytes] = {}
 
     def _merge_each(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of every pre-token, as 32-bit integers."""
@@ -207,18 +206,18 @@ class Vocabulary:
         return [np.array(merge(piece, pairs[a:b], self.ranks, self.lengths), np.int32).tobytes()
                 for piece, a, b in zip(pieces, cuts, cuts[1:])]
 
-    def _ids_of(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, how many per token) of distinct pre-tokens."""
+    def _ids_of(self, tokens: pa.Array, merged: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, how many per token) of distinct pre-tokens; ``merged`` remembers ids of earlier ones."""
         at = self.numbers(_hashes(tokens))
         whole = pc.equal(self.whole.take(pa.array(np.maximum(at, 0))), tokens).to_numpy(zero_copy_only=False) & (at >= 0)
         others = tokens.filter(pa.array(~whole))
         pieces = _objects(others).tolist()
-        if len(self.merged) > REMEMBERED:
-            self.merged.clear()
-        new = [x for x in pieces if x not in self.merged]
+        if len(merged) > REMEMBERED:
+            merged.clear()
+        new = [x for x in pieces if x not in merged]
         if new:
-            self.merged.update(zip(new, self._merge_each(new)))
-        made = [self.merged[x] for x in pieces]
+            merged.update(zip(new, self._merge_each(new)))
+        made = [merged[x] for x in pieces]
         count = np.ones(len(tokens), np.int64)
         count[~whole] = [len(x) >> 2 for x in made]
         ids = np.empty(int(count.sum()), np.int32)
@@ -227,11 +226,11 @@ class Vocabulary:
         ids[~single] = np.frombuffer(b"".join(made), np.int32)
         return ids, count
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, texts: list[str], merged: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, how many per text) of a block of texts."""
         tokens, text = pre_tokens(texts)
         tokens = tokens.dictionary_encode()
-        ids, count = self._ids_of(tokens.dictionary)
+        ids, count = self._ids_of(tokens.dictionary, merged)
         use = tokens.indices.to_numpy()
         many = count[use]
         ends = np.concatenate(([0], np.cumsum(many)))
@@ -244,10 +243,11 @@ class Vocabulary:
         ids, count = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
         block: list[str] = []
         rows: list[int] = []
+        merged: dict[bytes, bytes] = {}
 
         def flush() -> None:
             if block:
-                made, many = self._encode(block)
+                made, many = self._encode(block, merged)
                 ids.append(made)
                 np.add.at(count, rows, many)
                 block.clear()
