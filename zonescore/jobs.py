@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.operators import polygons
-from zonescore.plans import (adaptive, areas, audit, chains, history, ingest, marts, neighbourhood, pipeline,
+from zonescore.plans import (adaptive, areas, audit, chains, history, ingest, listings, marts, neighbourhood, pipeline,
                              reports, search, sketches)
 from zonescore.session import scratch_dir
 from zonescore.sources import export
@@ -604,3 +604,10 @@ def delivery_gap_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones with well-rated places but a low delivery share."""
     kpis = _kpis(spark, data_dir)
     return reports.delivery_gap_zones(marts.zone_scores(kpis, _staged_cells(spark, data_dir)), kpis)
+
+
+# Listings, market types and change over time ------------------------------------
+
+def duplicate_listings(spark: SparkSession, data_dir: str, distance_m: float = listings.SAME_PLACE_M) -> DataFrame:
+    """Staged places that look like one business listed under several keys, as groups."""
+    return listings.duplicate_listings(_staged(spark, data_dir), distance_m)
