@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.operators import polygons
-from zonescore.plans import (adaptive, areas, audit, chains, history, ingest, listings, marts, neighbourhood, pipeline,
-                             reports, search, sketches)
+from zonescore.plans import (adaptive, areas, audit, chains, history, ingest, listings, marts, neighbourhood, periods,
+                             pipeline, reports, search, segments, sketches)
 from zonescore.session import scratch_dir
 from zonescore.sources import export
 from zonescore.sources import responses as responses_source
@@ -611,3 +611,13 @@ def delivery_gap_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listings(spark: SparkSession, data_dir: str, distance_m: float = listings.SAME_PLACE_M) -> DataFrame:
     """Staged places that look like one business listed under several keys, as groups."""
     return listings.duplicate_listings(_staged(spark, data_dir), distance_m)
+
+
+def zone_segments(spark: SparkSession, data_dir: str, k: int = segments.SEGMENTS) -> DataFrame:
+    """Zones sorted into ``k`` market types with similar profiles."""
+    return segments.zone_segments(_zones(spark, data_dir), k)
+
+
+def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each place's recorded values stayed the same."""
+    return periods.place_history(read_table(spark, data_dir, "place_sightings"))
