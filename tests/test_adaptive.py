@@ -3,7 +3,9 @@
 import pytest
 
 from zonescore import jobs
-from zonescore.plans import search_sql
+from zonescore.plans import adaptive, search_sql
+from zonescore.plans.search import sweep_probes
+from zonescore.sources.tables import PLACE_CATALOGUE
 
 UNCAPPED_SWEEP = search_sql.SWEEP_AREA_SQL.replace("WHERE place_rank <= 20", "")
 
@@ -17,3 +19,32 @@ def test_finds_all_places_in_range(spark, sf_dir, duck, cap):
     if cap < 20:
         assert max(r["level"] for r in rows) >= 1
         assert all(r["radius_m"] < 250 for r in rows if r["level"] > 0)
+
+
+def _catalogue(spark, points):
+    rows = [(f"p{i:04}", lat, lon, None, None, "x", None, ["restaurant"], None) for i, (lat, lon) in enumerate(points)]
+    return spark.createDataFrame(rows, PLACE_CATALOGUE)
+
+
+def test_cost_follows_crowding(spark):
+    """One area of a few cells: empty, with 20 places at one point, and with 21 at two points."""
+    corner = [(-12.0, -77.0), (-12.0, -77.006), (-12.006, -77.006), (-12.006, -77.0)]
+    rings = spark.createDataFrame([(1, corner)], "area_id long, vertices array<struct<lat:double,lon:double>>")
+    probe = sweep_probes(rings).first()
+    centre = (probe["latitude"], probe["longitude"])
+    plain = sweep_probes(rings).count()
+    cost = lambda points: tuple(adaptive.sweep_cost(rings, _catalogue(spark, points)).first())
+    assert cost([]) == (1, plain, plain)
+    assert cost([centre] * 30) == (1, plain, plain)
+    area, same, more = cost([centre] * 20 + [(centre[0] + 1e-4, centre[1])])
+    assert (area, same) == (1, plain) and more >= plain + 7
+
+
+def test_cost_of_stored_areas(spark, sf_dir, duck):
+    """Never below the plain sweep, and equal to it just where no centre has 20 places in range."""
+    rows = {r["area_id"]: r for r in jobs.sweep_cost(spark, sf_dir).collect()}
+    covers = {r["area_id"]: r["count"] for r in jobs.cover_polygons(spark, sf_dir).groupBy("area_id").count().collect()}
+    assert {a: r["plain_searches"] for a, r in rows.items()} == covers
+    crowded = {r[0] for r in duck.sql(f"""SELECT DISTINCT area_id FROM (SELECT area_id, probe_hex_id FROM ({UNCAPPED_SWEEP})
+                                          GROUP BY ALL HAVING count(*) >= 20)""").fetchall()}
+    assert {a for a, r in rows.items() if r["adaptive_searches"] > r["plain_searches"]} == crowded

@@ -8,6 +8,7 @@ from zonescore import jobs
 from zonescore.functions import grid
 from zonescore.operators import polygons
 from zonescore.plans import areas_sql, marts
+from zonescore.sources.tables import PLACE_CATALOGUE
 
 CASES = [
     ("build_polygons", jobs.build_polygons, areas_sql.BUILD_POLYGONS_SQL),
@@ -72,11 +73,15 @@ def test_concave_ring(spark):
 def test_jobs_report_rejected_areas(spark, tmp_path):
     tiny = [-12.0, -77.0, -12.0, -77.0000001, -12.0000001, -77.0]
     large = [-12.0, -77.0, -12.0, -77.02, -12.02, -77.02, -12.02, -77.0]
-    rows = [(1, large), (2, []), (3, None), (4, [0.0, 1.0, 2.0]), (5, tiny)]
-    spark.createDataFrame(rows, "area_id long, coordinates array<double>").write.parquet(
+    rows = [(1, " a ", large), (2, " b ", []), (3, "", None), (4, "d", [0.0, 1.0, 2.0]), (5, "e", tiny)]
+    spark.createDataFrame(rows, "area_id long, area_name string, coordinates array<double>").write.parquet(
         str(tmp_path / "search_areas.parquet"))
     want = {2: "empty", 3: "null", 4: "odd_length", 5: "empty_cover"}
-    assert dict(map(tuple, jobs.rejected_areas(spark, str(tmp_path)).collect())) == want
+    named = {(i, name, want[i]) for i, name, _ in rows if i in want}
+    assert set(map(tuple, jobs.rejected_areas(spark, str(tmp_path)).collect())) == named
+    spark.createDataFrame([], PLACE_CATALOGUE).write.parquet(str(tmp_path / "place_catalogue.parquet"))
+    assert jobs.sweep_area(spark, str(tmp_path), str(tmp_path / "sweep")).count() == 0
+    assert set(map(tuple, spark.read.parquet(str(tmp_path / "sweep")).collect())) == named
     path = str(tmp_path / "rejects")
     assert {r[0] for r in jobs.build_polygons(spark, str(tmp_path), path).select("area_id").collect()} == {1, 5}
     assert {r[0] for r in jobs.cover_polygons(spark, str(tmp_path), path).select("area_id").collect()} == {1}

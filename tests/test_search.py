@@ -124,3 +124,16 @@ def test_search_strategies_agree(spark, sf_dir):
     plain = search.nearby_search(req, cat, prune=False).collect()
     pruned = search.nearby_search(req, cat, prune=True).collect()
     assert sorted(plain) == sorted(pruned) and len(plain) > 0
+
+
+@pytest.mark.parametrize("prune", [True, False])
+def test_places_across_the_180th_meridian(spark, prune):
+    """Two places 111 m apart, on either side; each finds the other."""
+    catalogue = spark.createDataFrame([("a", 0.0, 179.9995, ["restaurant"]), ("b", 0.0, -179.9995, ["restaurant"])],
+                                      "id_location string, latitude double, longitude double, types array<string>")
+    requests = catalogue.selectExpr("ascii(id_location) AS probe_id", "latitude", "longitude", "250D AS radius_m",
+                                    "'restaurant' AS place_type")
+    found = search.nearby_search(requests, catalogue, prune=prune).collect()
+    assert {(r["probe_id"], r["id_location"]) for r in found} == {(97, "a"), (97, "b"), (98, "a"), (98, "b")}
+    density = search.competitor_density(catalogue.selectExpr("*", "1 AS hasdelivery")).collect()
+    assert [(r["competitors"], r["delivering_competitors"]) for r in density] == [(1, 1), (1, 1)]

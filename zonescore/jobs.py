@@ -264,8 +264,10 @@ def cover_polygons(spark: SparkSession, data_dir: str, rejects_path: str | None
 
 def rejected_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Study areas that no sweep can search, with the reason: null, empty, odd_length or empty_cover."""
-    rings, malformed = polygons.build_polygons(read_table(spark, data_dir, "search_areas"))
-    return malformed.unionByName(polygons.cover_polygons(rings)[1])
+    areas_table = read_table(spark, data_dir, "search_areas")
+    rings, malformed = polygons.build_polygons(areas_table)
+    rejected = malformed.unionByName(polygons.cover_polygons(rings)[1])
+    return areas_table.select("area_id", "area_name").join(rejected, "area_id")
 
 
 def cell_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,8 +322,12 @@ def search_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "place_catalogue"))
 
 
-def sweep_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A search around every covering cell centre of every study area."""
+def sweep_area(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """A search around every covering cell centre of every study area.
+
+    Areas that can't be swept are appended to ``rejects_path`` as in ``build_polygons``.
+    """
+    append_rows(rejected_areas(spark, data_dir), rejects_path or scratch_dir(spark, "rejected_areas"))
     return search.sweep_area(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"))
 
 
@@ -621,3 +627,8 @@ def zone_segments(spark: SparkSession, data_dir: str, k: int = segments.SEGMENTS
 def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which each place's recorded values stayed the same."""
     return periods.place_history(read_table(spark, data_dir, "place_sightings"))
+
+
+def sweep_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study area, how many searches a plain and an adaptive sweep take."""
+    return adaptive.sweep_cost(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"))

@@ -7,25 +7,27 @@ cover its disk (the optimal seven-circle cover); their radius carries a
 small margin so rounding never opens a gap.  Every level is one distance
 join for all probes of that level, and the probes and pairs of each level
 are checkpointed so the loop's lineage stays one level deep.  The loop ends
-when no probe is saturated; a probe whose halved radius would fall below
-``min_radius`` keeps its full, uncapped result instead of splitting, so no
-place is ever lost to the cap.
+when no probe is saturated, or when all places that it found share one point:
+no smaller circle could tell those apart, so they are all kept.
+
+``sweep_cost`` counts the searches of the same loop without listing places.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonescore.functions.grid import EARTH_RADIUS_M, haversine_m
 from zonescore.operators import search as S
+from zonescore.operators.boxes import count_within
 from zonescore.operators.relational import keep_first_per_key
 from zonescore.plans.search import sweep_probes
 from zonescore.session import ensure_checkpoint_dir
 
-MIN_RADIUS_M = 5.0
 COVER_MARGIN = 1.001
 _KEY = ["area_id", "probe_id", "level", "radius_m", "root_lat", "root_lon", "root_radius_m"]
 
@@ -47,33 +49,61 @@ def split_probes(probes: DataFrame) -> DataFrame:
                     "root_lat", "root_lon", "root_radius_m")
 
 
-def adaptive_sweep(rings: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP,
-                   min_radius: float = MIN_RADIUS_M) -> DataFrame:
+def _first_probes(rings: DataFrame) -> DataFrame:
+    """The plain sweep's searches, as the loop's level 0."""
+    return sweep_probes(rings).select(
+        "area_id", F.col("probe_hex_id").alias("probe_id"), F.lit(0).alias("level"), "latitude", "longitude",
+        "radius_m", "place_type", F.col("latitude").alias("root_lat"), F.col("longitude").alias("root_lon"),
+        F.col("radius_m").alias("root_radius_m"))
+
+
+def sweep_cost(rings: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP) -> DataFrame:
+    """Per covered area, the searches that a plain sweep and an adaptive sweep make.
+
+    Whether a search hits the cap is decided from counts per box, so a crowded
+    district costs no more than its border.
+    """
+    ensure_checkpoint_dir(catalogue.sparkSession)
+    places = S.bin_places(catalogue).select("place_type", "latitude", "longitude").checkpoint()
+    key = ["area_id", "probe_id"]
+    probes, made = _first_probes(rings), []
+    while True:
+        probes = probes.checkpoint()
+        made.append(probes.groupBy("area_id", "level").count())
+        full = count_within(probes, places, key).filter((F.col("places") >= cap) & ~F.col("one_point"))
+        probes = split_probes(probes.join(full.select(*key), key))
+        if probes.isEmpty():
+            break
+    return (reduce(DataFrame.unionByName, made).groupBy("area_id")
+            .agg(F.sum(F.when(F.col("level") == 0, F.col("count"))).alias("plain_searches"),
+                 F.sum("count").alias("adaptive_searches")))
+
+
+def adaptive_sweep(rings: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP) -> DataFrame:
     """Every restaurant within 250 m of a covering cell centre, found without losing any to the cap.
 
     One row per (area_id, id_location): the shallowest probe that found it
     (then the nearest), with that probe's level and radius, the distance,
-    and ``uncapped`` when it came from a probe kept whole at the radius floor.
+    and ``uncapped`` when its probe found ``cap`` places or more, all at one point.
     """
     ensure_checkpoint_dir(catalogue.sparkSession)
     binned = S.bin_places(catalogue).select("q", "r", "place_type", "id_location", "latitude",
                                             "longitude").checkpoint()
-    probes = sweep_probes(rings).select(
-        "area_id", F.col("probe_hex_id").alias("probe_id"), F.lit(0).alias("level"), "latitude", "longitude",
-        "radius_m", "place_type", F.col("latitude").alias("root_lat"), F.col("longitude").alias("root_lon"),
-        F.col("radius_m").alias("root_radius_m"))
+    probes = _first_probes(rings)
     found = []
     while True:
         probes = probes.checkpoint()
         pairs = S.within_radius(probes, binned, _KEY, ("id_location", "latitude", "longitude")).checkpoint()
-        hits = pairs.groupBy("area_id", "probe_id").agg(F.count(F.lit(1)).alias("_n"))
+        hits = pairs.groupBy("area_id", "probe_id").agg(
+            F.count(F.lit(1)).alias("_n"), ((F.min("latitude") == F.max("latitude"))
+                                            & (F.min("longitude") == F.max("longitude"))).alias("_one"))
         classified = (probes.join(hits, ["area_id", "probe_id"], "left")
                   .withColumn("_saturated", F.coalesce(F.col("_n"), F.lit(0)) >= cap)
-                  .withColumn("_floor", F.col("radius_m") * 0.5 * COVER_MARGIN < min_radius))
-        kept = classified.filter(~F.col("_saturated") | F.col("_floor")).select(
-            "area_id", "probe_id", (F.col("_saturated") & F.col("_floor")).alias("uncapped"))
+                  .withColumn("_one", F.coalesce(F.col("_one"), F.lit(False))))
+        kept = classified.filter(~F.col("_saturated") | F.col("_one")).select(
+            "area_id", "probe_id", (F.col("_saturated") & F.col("_one")).alias("uncapped"))
         found.append(pairs.join(kept, ["area_id", "probe_id"]))
-        to_split = classified.filter(F.col("_saturated") & ~F.col("_floor")).drop("_n", "_saturated", "_floor")
+        to_split = classified.filter(F.col("_saturated") & ~F.col("_one")).drop("_n", "_saturated", "_one")
         if to_split.isEmpty():
             break
         probes = split_probes(to_split)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from zonescore.functions import grid
 from zonescore.operators import polygons
 from zonescore.operators import search as S
+from zonescore.operators.boxes import count_within
 from zonescore.plans import areas, marts
 from zonescore.session import ensure_checkpoint_dir
 
@@ -23,11 +24,12 @@ def nearby_search(requests: DataFrame, catalogue: DataFrame, cap: int = S.RESULT
 
 
 def search_saturation(requests: DataFrame, catalogue: DataFrame, cap: int = S.RESULT_CAP) -> DataFrame:
-    """Probes with more matching places in range than the result cap returns."""
-    probes = S.prepare_probes(requests)
-    pairs = S.within_radius(probes, S.bin_places(catalogue), ["probe_id"])
-    return (pairs.groupBy("probe_id").agg(F.count(F.lit(1)).alias("places_in_range"))
-            .filter(F.col("places_in_range") > cap)
+    """Probes with more matching places in range than the result cap returns.
+
+    Boxes of places wholly in range count as one, so no probe meets each place.
+    """
+    counts = count_within(S.prepare_probes(requests), S.bin_places(catalogue), ["probe_id"])
+    return (counts.filter(F.col("places") > cap).select("probe_id", F.col("places").alias("places_in_range"))
             .withColumn("missed", F.col("places_in_range") - F.lit(cap)))
 
 
@@ -91,8 +93,9 @@ def competitor_density(staged: DataFrame, radius_m: float = S.DEFAULT_RADIUS_M,
     reach = float(radius_m) + cell_m * math.sqrt(2.0) + 1.0
     probes = boxes.select(*[F.col(c).alias(f"p_{c}") for c in ("fx", "fy", "x0", "x1", "y0", "y1", "lat0", "lat1")],
                           "latitude", "longitude", F.lit(reach).alias("radius_m"))
-    near = S.probe_cells(probes).drop("latitude", "longitude", "radius_m").join(
-        S.bin_places(boxes, types=None), ["q", "r"])
+    turned, _ = grid.project("latitude", F.col("turn"))
+    near = S.probe_cells(probes).withColumns({x: F.col(x) + turned for x in ("p_x0", "p_x1")}) \
+        .drop("latitude", "longitude", "radius_m", "turn").join(S.bin_places(boxes, types=None), ["q", "r"])
     dx_min = F.greatest(F.lit(0.0), F.col("x0") - F.col("p_x1"), F.col("p_x0") - F.col("x1"))
     dy_min = F.greatest(F.lit(0.0), F.col("y0") - F.col("p_y1"), F.col("p_y0") - F.col("y1"))
     dx_max = F.greatest(F.col("x1") - F.col("p_x0"), F.col("p_x1") - F.col("x0"))
