@@ -3,6 +3,7 @@ import os
 import duckdb
 import pytest
 
+from tests import plain_scores
 from zonescore.session import build_session
 
 RAW_TABLES = ["place_sightings", "cell_contours", "place_catalogue", "probe_requests",
@@ -34,6 +35,7 @@ def small_dir(data_root):
 
 def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    plain_scores.register(con)
     for t in RAW_TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):

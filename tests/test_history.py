@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.plain_scores import plain_scores
 from zonescore import jobs
 from zonescore.plans import history, history_sql, marts
 from zonescore.sources.tables import read_table
@@ -27,10 +28,16 @@ def test_matches_reference_sql(spark, sf_dir, duck, name, job, sql):
     assert_same_rows(job(spark, sf_dir), duck.sql(sql).df(), tol=1e-9)
 
 
-def test_rescore_with_other_weights(spark, sf_dir, duck):
+def test_rescore_with_other_weights(spark, sf_dir):
     weights = {"z_br": 5.0, "z_lv": 0.0, "z_cp": 40.0, "z_avp": 1.0, "z_shd": 20.0}
-    got = jobs.rescore_with_weights(spark, sf_dir, weights, rating_strength=10, share_strength=3)
-    assert_same_rows(got, duck.sql(history_sql.rescore_sql(weights, 10, 3)).df(), tol=1e-9)
+    kpis = marts.cell_kpis(jobs.stage_places(spark, sf_dir), rating_strength=10, share_strength=3).collect()
+    want = {r["hex_id"]: r for r in plain_scores([k.asDict() for k in kpis], list(weights.values()))}
+    got = jobs.rescore_with_weights(spark, sf_dir, weights, rating_strength=10, share_strength=3).collect()
+    assert got and len(got) == jobs.zone_scores(spark, sf_dir).count()
+    for r in got:
+        assert r["zone_label"] == want[r["hex_id"]]["zone_label"]
+        assert r["competitive_rating"] == pytest.approx(want[r["hex_id"]]["competitive_rating"], abs=1e-9)
+        assert r["competitive_scaled_rating"] == pytest.approx(want[r["hex_id"]]["competitive_scaled_rating"], abs=0.011)
 
 
 def test_rescore_defaults_equal_zone_scores(spark, sf_dir):

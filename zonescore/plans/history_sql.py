@@ -5,7 +5,6 @@ restatements of the trend and merge results."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
 
 from zonescore.functions.grid_sql import cell_id_sql, corners_sql
 from zonescore.plans.history import AS_OF_DEFAULT, CHANGES_DEFAULT, IMPACT_DEFAULT
@@ -33,23 +32,11 @@ FROM b FULL OUTER JOIN a ON b.hex_id = a.hex_id
 """
 
 
-def rescore_sql(weights: Mapping[str, float] | None = None, rating_strength: float = 54,
-                share_strength: float = 11) -> str:
-    """The zone-table statement with other weights, prior strengths and scale total."""
-    w = {"z_br": 30.0, "z_lv": 25.0, "z_cp": 25.0, "z_avp": 10.0, "z_shd": 10.0, **(weights or {})}
-    sql = ZONE_SCORES_SQL
-    defaults = {"z_br": 30, "z_lv": 25, "z_cp": 25, "z_avp": 10, "z_shd": 10}
-    for name, d in defaults.items():
-        sql = sql.replace(f"coalesce({d} * {name},", f"coalesce({w[name]!r} * {name},")
-        sql = sql.replace(f"{name} IS NOT NULL THEN {d} ELSE", f"{name} IS NOT NULL THEN {w[name]!r} ELSE")
-    sql = sql.replace("s_ * 100e0 / w_", f"s_ * {sum(w.values())!r} / w_")
-    sql = sql.replace("54e0", f"{float(rating_strength)!r}").replace("11e0", f"{float(share_strength)!r}")
-    return f"SELECT hex_id, zone_label, competitive_rating, competitive_scaled_rating FROM ({sql}) z"
-
-
 ZONE_SCORES_AS_OF_SQL = zone_scores_as_of_sql(AS_OF_DEFAULT)
 ZONE_SCORE_CHANGES_SQL = zone_score_changes_sql(*CHANGES_DEFAULT)
-RESCORE_WITH_WEIGHTS_SQL = rescore_sql()
+RESCORE_WITH_WEIGHTS_SQL = f"""
+SELECT hex_id, zone_label, competitive_rating, competitive_scaled_rating FROM ({ZONE_SCORES_SQL}) z
+"""
 
 PLACE_RATING_TREND_SQL = """
 WITH s AS (
