@@ -144,3 +144,26 @@ def test_interrupted_ingest_resumes_without_lost_or_repeated_rows(spark, small_d
     assert places.count() + rejected == elements.count()
     following = jobs.ingest_responses(spark, small_dir, str(tmp_path), "second")
     assert following.agg({"id": "min"}).first()[0] == places.agg({"id": "max"}).first()[0] + 1
+
+
+def test_unanswered_probes(spark, sf_dir):
+    """Against a plain reading of the stored calls; bodies are judged by Python's own JSON reader."""
+    def is_object(body):
+        try:
+            return isinstance(json.loads(body or ""), dict)
+        except ValueError:
+            return False
+
+    kind = lambda r: ("ok" if r["status"] and 200 <= r["status"] <= 399 else
+                      "skip" if r["status"] == 429 or (r["status"] is None and r["error"] in ("timeout", "connection")) else "fatal")
+    calls = {}
+    for r in tables.read_table(spark, sf_dir, "search_responses").orderBy("requested_at", "response_seq").collect():
+        calls.setdefault(r["probe_id"], []).append((kind(r), is_object(r["body"])))
+    want = {}
+    for p in tables.read_table(spark, sf_dir, "probe_requests").collect():
+        made = calls.get(p["probe_id"], [])
+        if p["latitude"] is not None and p["longitude"] is not None and ("ok", True) not in made:
+            want[p["probe_id"]] = (p["latitude"], p["longitude"], p["radius_m"] or 250.0, p["place_type"] or "restaurant", len(made),
+                                   made[-1][0] if made else None)
+    got = jobs.unanswered_probes(spark, sf_dir).collect()
+    assert len(got) == len(want) > 0 and {r[0]: tuple(r)[1:] for r in got} == want

@@ -6,7 +6,7 @@ import tempfile
 
 from tests.compare import assert_same_rows
 from zonescore import jobs
-from zonescore.plans import pipeline, pipeline_sql
+from zonescore.plans import marts, pipeline, pipeline_sql
 from zonescore.sources import tables
 
 
@@ -68,3 +68,16 @@ def test_append_completes_beside_other_writers(spark, tmp_path):
     for _ in range(2):
         tables.append_missing(spark, pending, log, schema, "hex_id")
     assert sorted(r["id"] for r in spark.read.parquet(log).collect()) == [1, 2, 3, 4, 5, 99]
+
+
+def test_response_refresh_scores_the_grown_logs(spark, small_dir, tmp_path):
+    """Equal to scoring the stored rows plus the appended ones; loading the same responses again changes no score."""
+    root = str(tmp_path)
+    zones = jobs.response_refresh(spark, small_dir, root, "first").toPandas()
+    sightings, contours = (tables.read_table(spark, small_dir, name).unionByName(spark.read.parquet(f"{root}/runs/first/{name}"))
+                           for name in ("place_sightings", "cell_contours"))
+    want = marts.zone_scores(marts.cell_kpis(marts.stage_places(sightings)), marts.stage_cells(contours)).toPandas()
+    assert_same_rows(spark.createDataFrame(zones), want, tol=1e-9)
+    assert len(spark.read.parquet(f"{root}/raw/place_sightings").take(1)) == 1
+    again = jobs.response_refresh(spark, small_dir, root, "second")
+    assert_same_rows(again, want, tol=1e-9)

@@ -190,7 +190,7 @@ def _ingested(spark: SparkSession, data_dir: str, work_root: str | None, run_id:
     sightings, contours = (read_log(spark, [table_path(data_dir, name), new[name]], schema) for name, schema in
                            (("place_sightings", PLACE_SIGHTINGS), ("cell_contours", CELL_CONTOURS)))
     ingest.run_ingest(read_table(spark, data_dir, "search_responses"), new["place_sightings"], new["cell_contours"],
-                      f"{root}/runs", None, sightings, contours, run_id)
+                      f"{root}/runs", pipeline.run_time(sightings, contours), sightings, contours, run_id)
     return f"{root}/runs/{run_id}"
 
 
@@ -632,3 +632,24 @@ def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study area, how many searches a plain and an adaptive sweep take."""
     return adaptive.sweep_cost(_rings(spark, data_dir), read_table(spark, data_dir, "place_catalogue"))
+
+
+def response_refresh(spark: SparkSession, data_dir: str, work_root: str | None = None,
+                     run_id: str | None = None) -> DataFrame:
+    """The regular run: load the logged responses into both raw logs, then rebuild all marts; the new zone table.
+
+    New rows, marts and quarantine go under ``work_root`` as in
+    ``ingest_responses``; an earlier ``run_id`` there resumes that run.
+    """
+    root = work_root or scratch_dir(spark, "response_refresh")
+    _ingested(spark, data_dir, root, run_id)
+    sightings, contours = (read_log(spark, [table_path(data_dir, name), f"{root}/raw/{name}"], schema) for name, schema in
+                           (("place_sightings", PLACE_SIGHTINGS), ("cell_contours", CELL_CONTOURS)))
+    pipeline.rebuild_marts(spark, sightings, contours, f"{root}/marts")
+    return spark.read.parquet(f"{root}/marts/restaurants_competitiveness")
+
+
+def unanswered_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested probes without a usable answer, to be searched again by the next run."""
+    return ingest.unanswered_probes(read_table(spark, data_dir, "probe_requests"),
+                                    read_table(spark, data_dir, "search_responses"))

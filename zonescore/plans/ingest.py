@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from zonescore.functions import grid
 from zonescore.operators.relational import global_row_number, latest_per_key
+from zonescore.operators.search import prepare_probes
 from zonescore.session import ensure_checkpoint_dir
 from zonescore.sources import tables
 from zonescore.sources.responses import decode_places, read_responses
@@ -196,3 +197,20 @@ def latest_response_per_probe(responses: DataFrame) -> DataFrame:
     places = F.coalesce(F.array_size(decode_places("body")), F.lit(0)).cast("int").alias("places")
     ok = responses.filter(outcome() == "ok").select("probe_id", "response_seq", "requested_at", places)
     return latest_per_key(ok, "probe_id", ts="requested_at", tie="response_seq")
+
+
+def unanswered_probes(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Requested probes that no search call has answered yet, with what their calls came to.
+
+    An answer is a usable call whose body is a JSON object, also one without
+    places.  ``last_outcome`` is that of the latest call; 'ok' there means an
+    unusable body.
+    """
+    body = F.try_parse_json("body")
+    answered = (outcome() == "ok") & F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
+    calls = responses.groupBy("probe_id").agg(
+        F.count("*").alias("attempts"), F.max(answered).alias("answered"),
+        F.max_by(outcome(), F.struct("requested_at", "response_seq")).alias("last_outcome"))
+    return (prepare_probes(requests).join(calls, "probe_id", "left").filter(~F.coalesce("answered", F.lit(False)))
+            .select("probe_id", "latitude", "longitude", "radius_m", "place_type",
+                    F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_outcome"))

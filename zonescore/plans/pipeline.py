@@ -43,7 +43,7 @@ def rebuild_marts(spark: SparkSession, sightings: DataFrame, contours: DataFrame
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _run_time(sightings: DataFrame, contours: DataFrame) -> dt.datetime:
+def run_time(sightings: DataFrame, contours: DataFrame) -> dt.datetime:
     """Now, or just after the newest stored load time if that is later."""
     latest = [r[0] for r in (sightings.agg(F.max("inserted_at")).first(),
                              contours.agg(F.max("inserted_at")).first()) if r[0] is not None]
@@ -93,7 +93,7 @@ def area_refresh(spark: SparkSession, rings: DataFrame, catalogue: DataFrame, si
         sightings = tables.read_log(spark, sightings_paths, tables.PLACE_SIGHTINGS)
         contours = tables.read_log(spark, contours_paths, tables.CELL_CONTOURS)
         new_contours, new_sightings = sweep_rows(rings, catalogue, sightings, contours,
-                                                 _run_time(sightings, contours))
+                                                 run_time(sightings, contours))
         new_contours.write.mode("overwrite").parquet(f"{pending}/contours")
         new_sightings.write.mode("overwrite").parquet(f"{pending}/sightings")
     tables.append_missing(spark, f"{pending}/contours", contours_paths[-1], tables.CELL_CONTOURS, "hex_id")
