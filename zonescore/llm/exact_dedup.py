@@ -106,18 +106,31 @@ def snapshot(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _screened(incoming: DataFrame, filters: DataFrame) -> DataFrame:
     """The incoming distinct digests that the snapshot's filters let through."""
     buckets = filters.count()
+    if not buckets:
+        return incoming.limit(0).select("digest")
+    # A load larger than the snapshot meets each filter in several tasks.
+    parts = max(1, -(-incoming.count() // (buckets * BUCKET_KEYS)))
 
     def probe(new: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(held) or not len(new):
-            return new[["digest", "last_id"]].iloc[:0]
+            return new[["digest"]].iloc[:0]
         f = held.iloc[0]
         hit = fuse_contains(new["key"].to_numpy().view(np.uint64), int(f["seed"]), int(f["segment"]),
                             int(f["segments"]), np.frombuffer(f["cells"], np.uint16))
-        return new.loc[hit, ["digest", "last_id"]]
+        return new.loc[hit, ["digest"]]
 
-    new = incoming.select("digest", "last_id", "key", F.pmod("key", F.lit(max(1, buckets))).alias("bucket"))
-    return (new.groupBy("bucket").cogroup(filters.groupBy("bucket"))
-            .applyInPandas(probe, "digest string, last_id long"))
+    new = incoming.select("digest", "key", F.pmod("key", F.lit(buckets)).alias("bucket"),
+                          F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part"))
+    held = filters.withColumn("part", F.explode(F.sequence(*[F.lit(x).cast("long") for x in (0, parts - 1)])))
+    return (new.groupBy("bucket", "part").cogroup(held.groupBy("bucket", "part"))
+            .applyInPandas(probe, "digest string"))
+
+
+def by_age(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(stored, new): the lower half of the range of ids, and the rows after it or without an id."""
+    least, most = documents.agg(F.min("doc_id"), F.max("doc_id")).first()
+    old = F.coalesce(F.col("doc_id") <= F.lit(0 if least is None else (least + most) // 2), F.lit(False))
+    return documents.filter(old), documents.filter(~old)
 
 
 def deduplicate(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -131,8 +144,8 @@ def deduplicate(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     rows, filters = snapshot(old)
     incoming = stored(_grouped(new), "incoming-rows")
-    hits = _screened(incoming, filters)
-    pairs = stored(hits.join(rows.select("digest", F.col("last_id").alias("old_id")), "digest"), "dedup-pairs")
+    held = rows.select("digest", F.col("last_id").alias("old_id"), F.col("copies").alias("old_copies"))
+    pairs = stored(_screened(incoming, filters).join(held, "digest").join(incoming.drop("key"), "digest"), "dedup-pairs")
 
     # Equal digests are taken as equal texts only after the texts were compared.
     text = F.coalesce("text", F.lit("")).alias("text")
@@ -156,9 +169,12 @@ def deduplicate(old: DataFrame, new: DataFrame) -> DataFrame:
     if not differ.isEmpty():
         raise ValueError("two different texts share a SHA-256 digest")
 
-    columns = ["digest", "last_id", "copies"]
-    groups = (rows.select(*columns).unionByName(incoming.select(*columns)).groupBy("digest")
-              .agg(F.max("last_id").alias("keep_id"), F.sum("copies").alias("group_size")))
+    # Both loads have their own groups; only those of the pairs become one.
+    joined = pairs.select("digest", F.greatest("last_id", "old_id").alias("both_id"),
+                          (F.col("copies") + F.col("old_copies")).alias("both_copies"))
+    groups = (rows.join(joined, "digest", "left").unionByName(incoming.join(joined, "digest", "left_anti"), allowMissingColumns=True)
+              .select("digest", F.coalesce("both_id", "last_id").alias("keep_id"),
+                      F.coalesce("both_copies", "copies").alias("group_size")))
     every = (old.select("doc_id", F.sha2(text, 256).alias("digest"))
              .unionByName(new.select("doc_id", F.sha2(text, 256).alias("digest"))))
     return every.join(groups, "digest").select(

@@ -49,9 +49,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal texts across a stored snapshot (the lower half of the ids) and the load after it."""
     documents = _table(spark, data_dir, "documents")
-    middle = documents.agg((F.min("doc_id") + F.max("doc_id")) / 2).first()[0]
-    old = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
-    return exact_dedup.deduplicate(documents.filter(old), documents.filter(~old))
+    return exact_dedup.deduplicate(*exact_dedup.by_age(documents))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
