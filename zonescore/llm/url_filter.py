@@ -81,11 +81,9 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(lower, F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def rule_keys(host: Column, path: Column, lengths: Sequence[int]) -> Column:
-    """Every rule that could fit: each parent domain with each path start of a length that rules use."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def rule_keys(host: Column, path: Column, lengths: Sequence[int], labels: int) -> Column:
+    """Every rule that could fit: parent domains of up to ``labels`` labels with each path start of a length that rules use."""
+    domains = F.array_distinct(F.array(*[F.substring_index(host, ".", -n) for n in range(1, labels + 1)]))
     starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.left(path, F.lit(n))) for n in lengths]),
                       lambda p: p.isNotNull())
     return F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.concat(d, p))))
@@ -103,7 +101,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str, str]], block_list: D
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     lengths = sorted({len(p) for _, _, p in rules})
-    keys = rule_keys(F.col("host"), F.col("path"), lengths)
+    keys = rule_keys(F.col("host"), F.col("path"), lengths, max((h.count(".") + 1 for _, h, _ in rules), default=1))
     universe = stored(rows.select(F.explode(keys).alias("key")).distinct(), "url-keys")
     fitting = {}
     for verdict in ("allow", "block"):
