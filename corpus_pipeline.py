@@ -22,9 +22,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest doc_id; the lower half of the ids is the stored snapshot."""
-    middle = docs.agg((F.min("doc_id") + F.max("doc_id")) / 2).first()[0]
-    old = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
-    groups = exact_dedup.deduplicate(docs.filter(old), docs.filter(~old))
+    groups = exact_dedup.deduplicate(*exact_dedup.by_age(docs))
     return docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
