@@ -2,6 +2,7 @@
 
 import calendar
 import datetime as dt
+import shutil
 import tempfile
 
 import pytest
@@ -87,11 +88,9 @@ def test_merge_is_idempotent_and_ignores_late_rows(spark):
         (7, "d", 0.0, 0.0, None, None, "D", None, "c3", t(2025, 6, 1)),  # new key
     ], schema)
     with tempfile.TemporaryDirectory() as root:
-        assert history.upsert_staged(spark, root, old) == 0
-        assert history.upsert_staged(spark, root, batch) == 1
-        once = {r["id_location"]: r["id"] for r in spark.read.parquet(root).filter("v = 1").collect()}
-        assert history.upsert_staged(spark, root, batch) == 2
-        twice = {r["id_location"]: r["id"] for r in spark.read.parquet(root).filter("v = 2").collect()}
+        history.upsert_staged(spark, root, old, "first")
+        once = {r["id_location"]: r["id"] for r in history.upsert_staged(spark, root, batch, "second").collect()}
+        twice = {r["id_location"]: r["id"] for r in history.upsert_staged(spark, root, batch, "third").collect()}
     assert once == twice == {"a": 1, "b": 5, "c": 3, "d": 7}
     full = marts.stage_places(old.unionByName(batch)).select("id_location", "id").collect()
     assert {r["id_location"]: r["id"] for r in full} == once
@@ -142,7 +141,31 @@ def test_new_place_impact_matches_reference_sql(spark, sf_dir, duck, place):
 
 @pytest.mark.parametrize("job", [jobs.merge_staged_places, jobs.merge_staged_cells])
 def test_merging_a_batch_again_leaves_the_stored_table_unchanged(spark, small_dir, tmp_path, job):
-    once = job(spark, small_dir, staged_root=str(tmp_path))
-    again = job(spark, small_dir, staged_root=str(tmp_path))
-    assert once.count() == again.count() > 0 and once.exceptAll(again).isEmpty()
-    assert sorted(x.name for x in tmp_path.glob("v=*")) == ["v=0", "v=1", "v=2"]
+    once = job(spark, small_dir, staged_root=str(tmp_path)).toPandas()
+    assert len(once) > 0
+    assert_same_rows(job(spark, small_dir, staged_root=str(tmp_path)), once)
+
+
+def _files(root):
+    return {p.relative_to(root).as_posix(): p.stat().st_mtime_ns for p in root.glob("bucket=*/*.parquet")}
+
+
+def test_a_small_batch_rewrites_only_the_partitions_of_its_places(spark, small_dir, tmp_path):
+    log = read_table(spark, small_dir, "place_sightings")
+    history.upsert_staged(spark, str(tmp_path), log, "first", buckets=32)
+    before = _files(tmp_path)
+    batch = log.orderBy("id").limit(1).withColumn("id", F.lit(10**12)).withColumn("inserted_at", F.lit(None).cast("timestamp_ntz"))
+    after = history.upsert_staged(spark, str(tmp_path), batch, "second", buckets=32)
+    assert_same_rows(after, marts.stage_places(log.unionByName(batch)).toPandas())
+    changed = {name.split("/")[0] for name, _ in set(before.items()) ^ set(_files(tmp_path).items())}
+    assert len(changed) == 1 and len(before) > 20
+
+
+def test_a_run_stopped_while_replacing_partitions_is_finished_by_its_name(spark, small_dir, tmp_path):
+    log = read_table(spark, small_dir, "place_sightings")
+    old, batch = log.filter("id % 2 = 0"), log.filter("id % 2 = 1")
+    history.upsert_staged(spark, str(tmp_path), old, "first", buckets=4)
+    history.prepare_staged(spark, str(tmp_path), batch, "second", buckets=4)
+    shutil.rmtree(tmp_path / "bucket=1")  # the old partition is gone and the new one not there yet
+    assert_same_rows(history.upsert_staged(spark, str(tmp_path), batch, "second", buckets=4),
+                     marts.stage_places(log).toPandas())

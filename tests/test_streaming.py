@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from zonescore.plans import ingest_sql
+from zonescore.plans import history, ingest_sql
 from zonescore.sources import versioned
 from zonescore.streaming import runs, runs_sql
 
@@ -64,13 +64,13 @@ def test_stage_places_and_density(spark, sf_dir, duck, work):
 
     def start():
         return runs.stage_places_stream(spark, land, f"{work}/staged", ck, density_root=f"{work}/density",
-                                        max_files_per_trigger=1)
+                                        max_files_per_trigger=1, buckets=8)
 
     _run_in_two_goes(start, rows, land, ck)
-    assert versioned.latest_version(spark, f"{work}/staged") >= 6
-    assert_same_rows(versioned.read_latest(spark, f"{work}/staged"),
+    assert len(glob.glob(f"{work}/staged/_runs/*")) >= 6
+    assert_same_rows(history.read_staged(spark, f"{work}/staged"),
                      duck.sql(runs_sql.STREAM_STAGE_PLACES_SQL).df())
-    assert_same_rows(versioned.read_latest(spark, f"{work}/density"),
+    assert_same_rows(runs.read_density(spark, f"{work}/density"),
                      duck.sql(runs_sql.STREAM_CELL_DENSITY_SQL).df())
 
 
@@ -99,7 +99,7 @@ def test_zone_scores_stream(spark, small_dir, work):
 
     def start():
         return runs.zone_scores_stream(spark, f"{work}/s", f"{work}/c", f"{work}/out", f"{work}/ck",
-                                       max_files_per_trigger=1)
+                                       max_files_per_trigger=1, buckets=8)
 
     runs.await_run(start())
     _land(s_rows, f"{work}/s", s_rows.num_rows // 2, s_rows.num_rows, 2)
@@ -139,7 +139,7 @@ def test_zone_stream_starting_with_contours_only(spark, small_dir, work):
 
     def start():
         return runs.zone_scores_stream(spark, f"{work}/s", f"{work}/c", f"{work}/out", f"{work}/ck",
-                                       max_files_per_trigger=1)
+                                       max_files_per_trigger=1, buckets=8)
 
     runs.await_run(start())
     assert versioned.read_latest(spark, f"{work}/out/zones").count() == 0

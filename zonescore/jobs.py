@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from zonescore.operators import polygons
 from zonescore.plans import (adaptive, areas, audit, chains, history, ingest, listings, marts, neighbourhood, periods,
                              pipeline, reports, search, segments, sketches)
-from zonescore.session import scratch_dir
+from zonescore.session import ensure_checkpoint_dir, scratch_dir
 from zonescore.sources import export
 from zonescore.sources import responses as responses_source
 from zonescore.sources import versioned
-from zonescore.sources.tables import (CELL_CONTOURS, PLACE_SIGHTINGS, append_rows, empty_table, read_log, read_table,
+from zonescore.sources.tables import (CELL_CONTOURS, PLACE_SIGHTINGS, append_rows, is_stored, read_log, read_table,
                                       table_path)
 from zonescore.streaming import runs
 
@@ -29,6 +29,12 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.stage_places(read_table(spark, data_dir, "place_sightings"))
 
 
+def _stored_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged places, stored once for jobs that need them twice, so that the sighting log is read once."""
+    ensure_checkpoint_dir(spark)
+    return _staged(spark, data_dir).checkpoint()
+
+
 def _staged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.stage_cells(read_table(spark, data_dir, "cell_contours"))
 
@@ -37,8 +43,9 @@ def _kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.cell_kpis(_staged(spark, data_dir))
 
 
-def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.zone_scores(_kpis(spark, data_dir), _staged_cells(spark, data_dir))
+def _zones(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    kpis = _kpis(spark, data_dir) if staged is None else marts.cell_kpis(staged)
+    return marts.zone_scores(kpis, _staged_cells(spark, data_dir))
 
 
 def stage_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +75,8 @@ def zone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged place with its zone label and scores, for point maps."""
-    return marts.place_points(_staged(spark, data_dir), _zones(spark, data_dir))
+    staged = _stored_places(spark, data_dir)
+    return marts.place_points(staged, _zones(spark, data_dir, staged))
 
 
 def rating_prior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +86,7 @@ def rating_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean per-cell delivery share that cell shares are shrunk towards."""
-    return marts.share_prior(_kpis(spark, data_dir))
+    return marts.share_prior(_staged(spark, data_dir))
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +131,8 @@ def opportunity_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def delivery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivering and non-delivering places and the delivery share per zone."""
-    return reports.delivery_coverage(_staged(spark, data_dir), _zones(spark, data_dir))
+    staged = _stored_places(spark, data_dir)
+    return reports.delivery_coverage(staged, _zones(spark, data_dir, staged))
 
 
 def zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,28 +395,32 @@ def _split_at(log: DataFrame, batch_after_id: int | None) -> tuple[DataFrame, Da
 
 
 def _merged(spark: SparkSession, log: DataFrame, batch_after_id: int | None, staged_root: str | None,
-            kind: str) -> DataFrame:
+            run_id: str | None, kind: str) -> DataFrame:
     """Merge the newer rows of ``log`` into the staged table stored under ``staged_root``.
 
     Only a table that does not exist yet is first staged from the older rows.
     """
     root = staged_root or scratch_dir(spark, f"staged-{kind}")
     old, batch = _split_at(log, batch_after_id)
-    if versioned.latest_version(spark, root) is None:
-        history.upsert_staged(spark, root, old, kind)
-    return versioned.read_version(spark, root, history.upsert_staged(spark, root, batch, kind))
+    if not is_stored(spark, root):
+        history.upsert_staged(spark, root, old, "first", kind)
+    return history.upsert_staged(spark, root, batch, run_id or uuid.uuid4().hex, kind)
 
 
 def merge_staged_places(spark: SparkSession, data_dir: str, batch_after_id: int | None = None,
-                        staged_root: str | None = None) -> DataFrame:
-    """The stored staged place table after merging the sightings newer than ``batch_after_id`` into it."""
-    return _merged(spark, read_table(spark, data_dir, "place_sightings"), batch_after_id, staged_root, "places")
+                        staged_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The stored staged place table after merging the sightings newer than ``batch_after_id`` into it.
+
+    Only partitions that hold a place of the batch are rewritten.  An earlier
+    ``run_id`` under the same ``staged_root`` finishes that run.
+    """
+    return _merged(spark, read_table(spark, data_dir, "place_sightings"), batch_after_id, staged_root, run_id, "places")
 
 
 def merge_staged_cells(spark: SparkSession, data_dir: str, batch_after_id: int | None = None,
-                       staged_root: str | None = None) -> DataFrame:
-    """The stored staged cell table after merging the contours newer than ``batch_after_id`` into it."""
-    return _merged(spark, read_table(spark, data_dir, "cell_contours"), batch_after_id, staged_root, "cells")
+                       staged_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The stored staged cell table after merging the contours newer than ``batch_after_id`` as for places."""
+    return _merged(spark, read_table(spark, data_dir, "cell_contours"), batch_after_id, staged_root, run_id, "cells")
 
 
 # Neighbourhoods, chains, sketches and export ---------------------------------
@@ -492,7 +505,7 @@ def stream_stage_places(spark: SparkSession, data_dir: str, work_root: str | Non
     root = work_root or scratch_dir(spark, "stream_stage_places")
     runs.await_run(runs.stage_places_stream(spark, table_path(data_dir, "place_sightings"), f"{root}/staged",
                                             f"{root}/checkpoint"))
-    return _drained(spark, f"{root}/staged", marts.stage_places(empty_table(spark, PLACE_SIGHTINGS)))
+    return history.read_staged(spark, f"{root}/staged")
 
 
 def stream_cell_density(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
@@ -500,7 +513,7 @@ def stream_cell_density(spark: SparkSession, data_dir: str, work_root: str | Non
     root = work_root or scratch_dir(spark, "stream_cell_density")
     runs.await_run(runs.stage_places_stream(spark, table_path(data_dir, "place_sightings"), f"{root}/staged",
                                             f"{root}/checkpoint", density_root=f"{root}/density"))
-    return _drained(spark, f"{root}/density", spark.createDataFrame([], "hex_id string, count_places bigint"))
+    return runs.read_density(spark, f"{root}/density")
 
 
 def stream_response_outcomes_hourly(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
@@ -552,22 +565,22 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places per cell."""
-    return marts.cell_density(_kpis(spark, data_dir))
+    return marts.cell_density(_staged(spark, data_dir))
 
 
 def cell_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean review count per cell."""
-    return marts.cell_popularity(_kpis(spark, data_dir))
+    return marts.cell_popularity(_staged(spark, data_dir))
 
 
 def cell_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean raw and mean shrunk rating per cell."""
-    return marts.cell_ratings(_kpis(spark, data_dir))
+    return marts.cell_ratings(_staged(spark, data_dir))
 
 
 def cell_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and shrunk delivery share per cell."""
-    return marts.cell_delivery_share(_kpis(spark, data_dir))
+    return marts.cell_delivery_share(_staged(spark, data_dir))
 
 
 def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -587,7 +600,8 @@ def zone_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_self_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells where two or more branches of one chain compete with each other."""
-    return chains.chain_self_competition(_staged(spark, data_dir), _zones(spark, data_dir))
+    staged = _stored_places(spark, data_dir)
+    return chains.chain_self_competition(staged, _zones(spark, data_dir, staged))
 
 
 def sweep_reach_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zonescore.functions import grid, scoring
-from zonescore.sources import versioned
 from zonescore.operators.relational import earliest_per_key, keep_first_per_key
 from zonescore.plans import marts
 from zonescore.session import ensure_checkpoint_dir
+from zonescore.sources import keyed, tables
 
 # Moments the registered as-of and comparison jobs use when none are given.
 AS_OF_DEFAULT = dt.datetime(2026, 1, 1)
@@ -179,22 +180,35 @@ def merge_staged_cells(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return _merge(stored, marts.stage_cells(batch), "hex_id", STAGED_CELL_COLUMNS, False)
 
 
-def upsert_staged(spark: SparkSession, root: str, batch: DataFrame, kind: str = "places") -> int:
-    """Merge a raw batch into the stored staged table kept as versions under ``root``.
+STAGED_PLACES = T.StructType([T.StructField(f.name, T.IntegerType()) if f.name == "hasdelivery" else f
+                              for f in tables.PLACE_SIGHTINGS.fields])
+# Per staged table: its key, its columns and how a raw batch is merged into it.
+STAGED = {"places": ("id_location", STAGED_PLACES, merge_staged_places),
+          "cells": ("hex_id", tables.CELL_CONTOURS, merge_staged_cells)}
 
-    Reads the newest committed version, merges, and commits the result as the
-    next version; the version read is never rewritten, so a failed run leaves
-    the table as it was and can simply be retried.  Returns the new version.
+
+def read_staged(spark: SparkSession, root: str, kind: str = "places") -> DataFrame:
+    """The staged table ("places" or "cells") stored under ``root``."""
+    return keyed.read_keyed(spark, root, STAGED[kind][1])
+
+
+def prepare_staged(spark: SparkSession, root: str, batch: DataFrame, run: str, kind: str = "places",
+                   buckets: int = keyed.BUCKETS) -> DataFrame:
+    """Merge a raw batch with the stored partitions that hold its keys, without publishing the result yet."""
+    key, schema, merge = STAGED[kind]
+    return keyed.prepare(spark, root, run, batch, key, schema, merge, buckets)
+
+
+def upsert_staged(spark: SparkSession, root: str, batch: DataFrame, run: str, kind: str = "places",
+                  buckets: int = keyed.BUCKETS) -> DataFrame:
+    """Merge a raw batch into the staged table stored under ``root``; the table afterwards.
+
+    Only partitions that hold a key of the batch are read and rewritten.  A
+    stopped run is finished by calling again with the same ``run``.
     """
-    merge = merge_staged_places if kind == "places" else merge_staged_cells
-    stage = marts.stage_places if kind == "places" else marts.stage_cells
-    current = versioned.latest_version(spark, root)
-    if current is None:
-        versioned.write_version(stage(batch), root, 0)
-        return 0
-    merged = merge(versioned.read_version(spark, root, current), batch)
-    versioned.write_version(merged, root, current + 1)
-    return current + 1
+    prepare_staged(spark, root, batch, run, kind, buckets)
+    keyed.publish(spark, root, run, STAGED[kind][1])
+    return read_staged(spark, root, kind)
 
 
 def zone_score_trend(history_rows: DataFrame) -> DataFrame:
@@ -227,8 +241,9 @@ def new_place_impact(sightings: DataFrame, contours: DataFrame, latitude: float,
     table: score_before, score_after, delta and status ('new', 'gone', 'kept').
     """
     spark = sightings.sparkSession
-    staged = marts.stage_places(sightings)
-    cells = marts.stage_cells(contours)
+    ensure_checkpoint_dir(spark)
+    staged = marts.stage_places(sightings).checkpoint()
+    cells = marts.stage_cells(contours).checkpoint()
     one = spark.createDataFrame([(latitude, longitude, rating, userratingcount, name, hasdelivery)],
                                 "latitude double, longitude double, rating double, userratingcount int, "
                                 "place_name string, hasdelivery boolean")

@@ -76,9 +76,15 @@ def place_metrics(staged: DataFrame, strength: float = scoring.RATING_PRIOR_STRE
             .drop("_prior"))
 
 
+# The per-cell aggregates behind each KPI that is not itself one.
+KPI_PARTS = {"bayesian_avg_rating": ["_rating_sum", "_rating_n", "_data_part", "_prior_part", "_shrunk_n"],
+             "iqr_rating": ["_quartiles"], "bayesian_share_delivery": ["share_delivery", "count_places"]}
+
+
 def cell_kpis(staged: DataFrame, rating_strength: float = scoring.RATING_PRIOR_STRENGTH,
               share_strength: float = scoring.SHARE_PRIOR_STRENGTH, materialize: bool = True,
-              by: Sequence[str] = ()) -> DataFrame:
+              by: Sequence[str] = (), columns: Sequence[str] = tuple(KPI_COLUMNS),
+              priors: DataFrame | None = None) -> DataFrame:
     """Density, popularity, rating and delivery KPIs per cell of staged places.
 
     The mean shrunk rating of a cell is linear in the global prior p:
@@ -91,7 +97,9 @@ def cell_kpis(staged: DataFrame, rating_strength: float = scoring.RATING_PRIOR_S
     checkpoint folder, so the priors, moments, bounds and index computed from
     it later read that small table instead of re-running the place pipeline.
     With ``by`` every group of those columns is an independent population
-    with its own priors, and the groups lead the output columns.
+    with its own priors, and the groups lead the output columns.  Only what
+    ``columns`` need is aggregated.  ``priors``, one row with ``rating_prior``
+    and ``share_prior``, replaces the population's own.
     """
     by = list(by)
     m = float(rating_strength)
@@ -112,20 +120,24 @@ def cell_kpis(staged: DataFrame, rating_strength: float = scoring.RATING_PRIOR_S
         F.sum(F.when(both, F.lit(m) / denom)).alias("_prior_part"),
         F.count(F.when(both & denom.isNotNull(), F.lit(1))).alias("_shrunk_n"),
     )
+    parts = dict.fromkeys(part for c in columns for part in KPI_PARTS.get(c, [c]))
+    per_cell = per_cell.select(*by, *dict.fromkeys(["hex_id", *parts]))
     if materialize:
         ensure_checkpoint_dir(per_cell.sparkSession)
         per_cell = per_cell.checkpoint(eager=True)
-    priors = per_cell.groupBy(*by).agg((F.sum("_rating_sum") / F.sum("_rating_n")).alias("_rating_prior"),
-                                       F.avg("share_delivery").alias("_share_prior"))
-    out = (attach_stats(per_cell, priors, by)
-           .withColumn("bayesian_avg_rating",
-                       F.when(F.col("_shrunk_n") > 0,
-                              (F.col("_data_part") + F.col("_rating_prior") * F.col("_prior_part"))
-                              / F.col("_shrunk_n")))
-           .withColumn("iqr_rating", F.col("_quartiles")[1] - F.col("_quartiles")[0])
-           .withColumn("bayesian_share_delivery",
-                       scoring.shrink("share_delivery", "count_places", "_share_prior", share_strength)))
-    return out.select(*by, *KPI_COLUMNS)
+    own = {"bayesian_avg_rating": (F.sum("_rating_sum") / F.sum("_rating_n")).alias("rating_prior"),
+           "bayesian_share_delivery": F.avg("share_delivery").alias("share_prior")}
+    wanted = [own[c] for c in own if c in columns]
+    if priors is None and wanted:
+        priors = per_cell.groupBy(*by).agg(*wanted)
+    derived = {
+        "bayesian_avg_rating": F.when(
+            F.col("_shrunk_n") > 0,
+            (F.col("_data_part") + F.col("rating_prior") * F.col("_prior_part")) / F.col("_shrunk_n")),
+        "iqr_rating": F.col("_quartiles")[1] - F.col("_quartiles")[0],
+        "bayesian_share_delivery": scoring.shrink("share_delivery", "count_places", "share_prior", share_strength)}
+    out = attach_stats(per_cell, priors, by) if wanted else per_cell
+    return out.select(*by, *[derived[c].alias(c) if c in derived else c for c in columns])
 
 
 def cell_kpis_from_metrics(metrics: DataFrame, share_strength: float = scoring.SHARE_PRIOR_STRENGTH,
@@ -150,29 +162,30 @@ def cell_kpis_from_metrics(metrics: DataFrame, share_strength: float = scoring.S
             .select(*KPI_COLUMNS))
 
 
-def cell_density(kpis: DataFrame) -> DataFrame:
+def cell_density(staged: DataFrame) -> DataFrame:
     """Places per cell, unrated ones included."""
-    return kpis.select("hex_id", "count_places")
+    return cell_kpis(staged, materialize=False, columns=["hex_id", "count_places"])
 
 
-def cell_popularity(kpis: DataFrame) -> DataFrame:
+def cell_popularity(staged: DataFrame) -> DataFrame:
     """Total and mean review count per cell."""
-    return kpis.select("hex_id", "sum_user_ratings", "avg_votes_place")
+    return cell_kpis(staged, materialize=False, columns=["hex_id", "sum_user_ratings", "avg_votes_place"])
 
 
-def cell_ratings(kpis: DataFrame) -> DataFrame:
+def cell_ratings(staged: DataFrame) -> DataFrame:
     """Mean raw rating and mean shrunk rating per cell."""
-    return kpis.select("hex_id", "avg_rating", "bayesian_avg_rating")
+    return cell_kpis(staged, columns=["hex_id", "avg_rating", "bayesian_avg_rating"])
 
 
-def cell_delivery_share(kpis: DataFrame) -> DataFrame:
+def cell_delivery_share(staged: DataFrame) -> DataFrame:
     """Share of a cell's places that deliver (unknown counts as no), raw and shrunk."""
-    return kpis.select("hex_id", "share_delivery", "bayesian_share_delivery")
+    return cell_kpis(staged, columns=["hex_id", "share_delivery", "bayesian_share_delivery"])
 
 
-def share_prior(kpis: DataFrame) -> DataFrame:
+def share_prior(staged: DataFrame) -> DataFrame:
     """One row: number of cells and the mean per-cell delivery share."""
-    return kpis.agg(F.count(F.lit(1)).alias("cells"), F.avg("share_delivery").alias("share_prior"))
+    return cell_kpis(staged, materialize=False, columns=["share_delivery"]).agg(
+        F.count(F.lit(1)).alias("cells"), F.avg("share_delivery").alias("share_prior"))
 
 
 def with_log_votes(kpis: DataFrame) -> DataFrame:
@@ -199,30 +212,34 @@ def zone_labels(kpis: DataFrame, prefix: str = "Zone_", width: int = 3,
         .select("hex_id", "hex_index", "zone_label")
 
 
+def _with_composite(kpis: DataFrame, moments: DataFrame, weights: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    k = attach_stats(kpis, moments, by)
+    for z, feature in scoring.FEATURES.items():
+        k = k.withColumn(z, scoring.zscore(F.col(feature).cast("double"), f"_mu_{z}", f"_sd_{z}"))
+    return k.withColumn("competitive_rating", scoring.composite(weights)) \
+        .drop(*[f"_{m}_{z}" for z in scoring.FEATURES for m in ("mu", "sd")])
+
+
 def score_cells(kpis: DataFrame, weights: Mapping[str, float] | None = None,
-                prefix: str = "Zone_", width: int = 3, by: Sequence[str] = ()) -> DataFrame:
+                prefix: str = "Zone_", width: int = 3, by: Sequence[str] = (), market: DataFrame | None = None) -> DataFrame:
     """Index, label, z-scores, composite and scaled score of every KPI row.
 
     Moments and bounds are taken over all cells given (per ``by`` group),
-    whether or not a contour is stored for them later.
+    whether or not a contour is stored for them later, or over the KPI rows
+    ``market`` instead, against which the cells are then measured.
     """
     by = list(by)
     weights = dict(scoring.DEFAULT_WEIGHTS if weights is None else weights)
     k = with_log_votes(kpis)
-    moments = {}
+    measure = k if market is None else with_log_votes(market)
     aggs = []
     for z, feature in scoring.FEATURES.items():
         v = F.col(feature).cast("double")
         aggs += [F.avg(v).alias(f"_mu_{z}"), F.stddev_pop(v).alias(f"_sd_{z}")]
-        moments[z] = (f"_mu_{z}", f"_sd_{z}")
-    k = attach_stats(k, k.groupBy(*by).agg(*aggs), by)
-    for z, feature in scoring.FEATURES.items():
-        mu, sd = moments[z]
-        k = k.withColumn(z, scoring.zscore(F.col(feature).cast("double"), mu, sd))
-    k = k.withColumn("competitive_rating", scoring.composite(weights))
-    k = k.drop(*[c for pair in moments.values() for c in pair])
-    bounds = k.groupBy(*by).agg(F.min("competitive_rating").alias("_lo"),
-                                F.max("competitive_rating").alias("_hi"))
+    moments = measure.groupBy(*by).agg(*aggs)
+    k = _with_composite(k, moments, weights, by)
+    bounds = (k if market is None else _with_composite(measure, moments, weights, by)).groupBy(*by).agg(
+        F.min("competitive_rating").alias("_lo"), F.max("competitive_rating").alias("_hi"))
     k = (attach_stats(k, bounds, by)
          .withColumn("competitive_scaled_rating", scoring.scale_0_100("competitive_rating", "_lo", "_hi"))
          .drop("_lo", "_hi"))

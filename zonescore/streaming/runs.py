@@ -5,13 +5,14 @@ Sources are folders (or glob patterns) where raw log files land, read with
 the tables' fixed schemas.  Progress lives in each query's checkpoint
 folder, so a stopped query restarts where it left off.
 
-Stateful results are stored as numbered versions (see
-``zonescore.sources.versioned``): micro-batch ``b`` reads version ``b`` and
-writes version ``b + 1``.  A micro-batch that is replayed after a failure
-reads the same input and rewrites the same version, so a restart neither
-loses nor doubles anything without needing a transactional table format.
-Each version is a full copy of its table; old versions can be expired by
-the owner of the folder.
+Staged places, staged cells and places per cell are kept by key (see
+``zonescore.sources.keyed``): a micro-batch rewrites only the partitions that
+hold its keys, and one replayed after a failure publishes what it had stored.
+
+Results that change as a whole with every batch (zones, hourly totals) are
+stored as numbered versions (see ``zonescore.sources.versioned``): micro-batch
+``b`` writes version ``b + 1``, and a replay rewrites the same version.  Old
+versions can be expired by the owner of the folder.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from zonescore.plans import history, ingest, marts
-from zonescore.sources import tables, versioned
+from zonescore.sources import keyed, tables, versioned
 
 
 def stream_path(path: str) -> str:
@@ -57,49 +58,49 @@ def _start(df: DataFrame, checkpoint: str, handler, available_now: bool, output_
     return w.start()
 
 
-def _empty_staged(spark: SparkSession) -> DataFrame:
-    return marts.stage_places(tables.empty_table(spark, tables.PLACE_SIGHTINGS))
+CELL_COUNTS = T.StructType([T.StructField("hex_id", T.StringType()), T.StructField("count_places", T.LongType())])
 
 
-def _empty_cells(spark: SparkSession) -> DataFrame:
-    return marts.stage_cells(tables.empty_table(spark, tables.CELL_CONTOURS))
+def _run(batch_id: int) -> str:
+    return f"batch-{batch_id}"
 
 
-def _empty_density(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "hex_id string, count_places bigint")
+def _moved(before: DataFrame, after: DataFrame) -> DataFrame:
+    """By how much each cell's number of places changes when ``after`` replaces its partitions of ``before``."""
+    replaced = before.join(F.broadcast(after.select("bucket").distinct()), "bucket", "left_semi")
+    return (after.select("hex_id", F.lit(1).alias("d")).unionByName(replaced.select("hex_id", F.lit(-1).alias("d")))
+            .groupBy("hex_id").agg(F.sum("d").alias("d")).filter("d != 0"))
 
 
-def _upsert_places(spark: SparkSession, batch: DataFrame, batch_id: int, staged_root: str) -> tuple[DataFrame, DataFrame]:
-    """Write staged version b+1 from version b and the batch; returns (before, after)."""
-    before = _version(spark, staged_root, batch_id, lambda: _empty_staged(spark))
-    versioned.write_version(history.merge_staged_places(before, batch), staged_root, batch_id + 1)
-    return before, versioned.read_version(spark, staged_root, batch_id + 1)
+def _add_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
+    return counts.join(delta, "hex_id", "full_outer").select(
+        "hex_id", (F.coalesce("count_places", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("count_places"))
+
+
+def read_density(spark: SparkSession, root: str) -> DataFrame:
+    """Places per cell as kept by ``stage_places_stream``; cells that all places left stay stored with 0."""
+    return keyed.read_keyed(spark, root, CELL_COUNTS).filter("count_places > 0")
 
 
 def stage_places_stream(spark: SparkSession, source: str, staged_root: str, checkpoint: str,
                         density_root: str | None = None, available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, buckets: int = keyed.BUCKETS) -> StreamingQuery:
     """Keep the staged-place table (and optionally places per cell) current as sightings land.
 
     Rows may arrive in any order; a late row with an older time never
     replaces a newer one, since each batch is merged with the same
-    newest-wins rule as a full restage.  Per-cell counts move by the
-    difference between the touched places' old and new cells only.
+    newest-wins rule as a full restage.  Counts per cell move by the
+    difference between old and new rows; they are stored before the new rows
+    replace the old, so a replayed batch counts no move twice.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before, after = _upsert_places(spark, batch, batch_id, staged_root)
-        if density_root is None:
-            return
-        keys = batch.select("id_location").distinct()
-        delta = (after.join(keys, "id_location", "left_semi").select("hex_id", F.lit(1).alias("d"))
-                 .unionByName(before.join(keys, "id_location", "left_semi").select("hex_id", F.lit(-1).alias("d")))
-                 .groupBy("hex_id").agg(F.sum("d").alias("d")))
-        counts = _version(spark, density_root, batch_id, lambda: _empty_density(spark))
-        new = (counts.join(delta, "hex_id", "full_outer")
-               .select("hex_id", (F.coalesce("count_places", F.lit(0)) + F.coalesce("d", F.lit(0)))
-                       .cast("long").alias("count_places"))
-               .filter(F.col("count_places") > 0))
-        versioned.write_version(new, density_root, batch_id + 1)
+        run = _run(batch_id)
+        after = history.prepare_staged(spark, staged_root, batch, run, buckets=buckets)
+        if density_root is not None:
+            moved = _moved(keyed.read_buckets(spark, staged_root, history.STAGED_PLACES), after)
+            keyed.prepare(spark, density_root, run, moved, "hex_id", CELL_COUNTS, _add_counts, buckets)
+            keyed.publish(spark, density_root, run, CELL_COUNTS)
+        keyed.publish(spark, staged_root, run, history.STAGED_PLACES)
 
     stream = read_log_stream(spark, source, tables.PLACE_SIGHTINGS, max_files_per_trigger)
     return _start(stream, checkpoint, handle, available_now)
@@ -151,8 +152,8 @@ _CONTOUR = T.StructType(tables.CELL_CONTOURS.fields)
 
 
 def zone_scores_stream(spark: SparkSession, sightings_source: str, contours_source: str, out_root: str,
-                       checkpoint: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
+                       buckets: int = keyed.BUCKETS) -> StreamingQuery:
     """Keep the zone table current while both raw logs keep growing.
 
     Both logs feed one query (tagged and unioned), so each micro-batch
@@ -166,12 +167,10 @@ def zone_scores_stream(spark: SparkSession, sightings_source: str, contours_sour
     staged_root, cells_root, zones_root = f"{out_root}/staged_places", f"{out_root}/staged_cells", f"{out_root}/zones"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, staged = _upsert_places(spark, batch.filter(F.col("place").isNotNull()).select("place.*"),
-                                   batch_id, staged_root)
-        before = _version(spark, cells_root, batch_id, lambda: _empty_cells(spark))
+        new_places = batch.filter(F.col("place").isNotNull()).select("place.*")
         new_cells = batch.filter(F.col("contour").isNotNull()).select("contour.*")
-        versioned.write_version(history.merge_staged_cells(before, new_cells), cells_root, batch_id + 1)
-        cells_now = versioned.read_version(spark, cells_root, batch_id + 1)
+        staged = history.upsert_staged(spark, staged_root, new_places, _run(batch_id), "places", buckets)
+        cells_now = history.upsert_staged(spark, cells_root, new_cells, _run(batch_id), "cells", buckets)
         versioned.write_version(marts.zone_scores(marts.cell_kpis(staged), cells_now), zones_root, batch_id + 1)
 
     return _start(places.unionByName(cells), checkpoint, handle, available_now)
