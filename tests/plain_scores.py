@@ -21,13 +21,15 @@ def _rounded(x):
     return float(fine.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
-def plain_scores(cells, weights):
+def plain_scores(cells, weights, market=None):
+    """Scores of ``cells``, measured against the KPI rows ``market`` (themselves when not given)."""
     rows = sorted(({k: cell[k] for k in KPIS} for cell in cells or []), key=lambda r: r["hex_id"])
     for i, row in enumerate(rows, 1):
         votes = row["sum_user_ratings"]
         row |= {"hex_index": i, "zone_label": f"Zone_{i:03d}", "log_votes": None if votes is None else math.log1p(votes)}
+    others = rows if market is None else plain_scores(market, weights)
     for z, feature in FEATURES.items():
-        known = [r[feature] for r in rows if r[feature] is not None]
+        known = [r[feature] for r in others if r[feature] is not None]
         mean, spread = (fmean(known), pstdev(known)) if known else (0.0, 0.0)
         for row in rows:
             usable = row[feature] is not None and spread > 1e-12 * max(1, abs(mean))
@@ -37,7 +39,7 @@ def plain_scores(cells, weights):
         weight, total = sum(w for w, _ in held), sum(w * x for w, x in held)
         # Only a sum below zero is made up for what is missing.
         row["competitive_rating"] = None if not weight else total * sum(weights) / weight if total < 0 else total
-    raw = [r["competitive_rating"] for r in rows if r["competitive_rating"] is not None]
+    raw = [r["competitive_rating"] for r in others if r["competitive_rating"] is not None]
     for row in rows:
         score = row["competitive_rating"]
         row["competitive_scaled_rating"] = (None if not raw else 0.0 if min(raw) == max(raw) else None if score is None
@@ -48,5 +50,5 @@ def plain_scores(cells, weights):
 def register(con):
     """Make ``plain_scores`` known to a DuckDB connection."""
     fields = lambda columns: ", ".join(f"{k} {v}" for k, v in columns.items())
-    con.create_function("plain_scores", plain_scores, [f"STRUCT({fields(KPIS)})[]", "DOUBLE[]"],
+    con.create_function("plain_scores", lambda cells, weights: plain_scores(cells, weights), [f"STRUCT({fields(KPIS)})[]", "DOUBLE[]"],
                         f"STRUCT({fields(KPIS | SCORES)})[]")

@@ -81,3 +81,24 @@ def test_response_refresh_scores_the_grown_logs(spark, small_dir, tmp_path):
     assert len(spark.read.parquet(f"{root}/raw/place_sightings").take(1)) == 1
     again = jobs.response_refresh(spark, small_dir, root, "second")
     assert_same_rows(again, want, tol=1e-9)
+
+
+def test_catalog_tables_show_only_finished_rebuilds(spark, small_dir, tmp_path):
+    sightings, contours = (read_table(spark, small_dir, name) for name in ("place_sightings", "cell_contours"))
+    half = sightings.filter("id % 2 = 0")
+    pipeline.rebuild_marts(spark, half, contours, str(tmp_path), "default")
+    shown = lambda name: spark.table(f"default.{name}").toPandas()
+    old = {name: shown(name) for name in pipeline.MART_TABLES}
+    assert_same_rows(spark.table("default.stg_restaurants_data"), marts.stage_places(half).toPandas())
+    # A made-up failure after the staged places were written.
+    broken = contours.withColumn("hex_contour", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        pipeline.rebuild_marts(spark, sightings, broken, str(tmp_path), "default")
+    for name in pipeline.MART_TABLES:
+        assert_same_rows(spark.table(f"default.{name}"), old[name])
+    counts = {r["table_name"]: r["row_count"] for r in
+              pipeline.rebuild_marts(spark, sightings, contours, str(tmp_path), "default").collect()}
+    assert counts == {name: len(shown(name)) for name in pipeline.MART_TABLES}
+    assert counts["stg_restaurants_data"] > len(old["stg_restaurants_data"])
+    for name in pipeline.MART_TABLES:
+        spark.sql(f"DROP TABLE default.{name}")

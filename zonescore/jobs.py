@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonescore.operators import polygons
-from zonescore.plans import (adaptive, areas, audit, chains, history, ingest, listings, marts, neighbourhood, periods,
-                             pipeline, reports, search, segments, sketches)
+from zonescore.plans import (adaptive, areas, audit, chains, foresight, history, ingest, listings, marts, neighbourhood,
+                             periods, pipeline, reports, search, segments, sketches, upkeep)
 from zonescore.session import ensure_checkpoint_dir, scratch_dir
 from zonescore.sources import export
 from zonescore.sources import responses as responses_source
@@ -467,12 +467,14 @@ def export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 # Whole runs -------------------------------------------------------------------
 
-def rebuild_marts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def rebuild_marts(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                  database: str | None = None) -> DataFrame:
     """Rebuild the six marts from the whole raw logs under ``out_root`` (a new
-    folder in the shared work folder when not given); row count per mart."""
+    folder in the shared work folder when not given); row count per mart.
+    With ``database``, its tables show the marts once all are finished."""
     return pipeline.rebuild_marts(spark, read_table(spark, data_dir, "place_sightings"),
                                   read_table(spark, data_dir, "cell_contours"),
-                                  out_root or scratch_dir(spark, "marts"))
+                                  out_root or scratch_dir(spark, "marts"), database)
 
 
 def area_refresh(spark: SparkSession, data_dir: str, work_root: str | None = None,
@@ -667,3 +669,45 @@ def unanswered_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested probes without a usable answer, to be searched again by the next run."""
     return ingest.unanswered_probes(read_table(spark, data_dir, "probe_requests"),
                                     read_table(spark, data_dir, "search_responses"))
+
+
+# Upkeep of the collected data ----------------------------------------------------
+
+def repair_contours(spark: SparkSession, data_dir: str, work_root: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Give every occupied cell that has no contour a new one and rebuild the marts; the new zone table.
+
+    The stored log stays read-only: new contours go to ``<work_root>/raw/cell_contours``,
+    marts to ``<work_root>/marts``.  An earlier ``run_id`` there resumes that run.
+    """
+    root = work_root or scratch_dir(spark, "repair_contours")
+    return upkeep.repair_contours(spark, read_table(spark, data_dir, "place_sightings"),
+                                  [table_path(data_dir, "cell_contours"), f"{root}/raw/cell_contours"], root,
+                                  run_id or uuid.uuid4().hex)
+
+
+def vanished_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places that later complete searches around them no longer list."""
+    return upkeep.vanished_places(read_table(spark, data_dir, "place_sightings"),
+                                  read_table(spark, data_dir, "probe_requests"),
+                                  read_table(spark, data_dir, "search_responses"))
+
+
+def refresh_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell, how much news a new search would bring."""
+    return upkeep.refresh_priorities(read_table(spark, data_dir, "place_sightings"))
+
+
+# How far scores can be relied on ---------------------------------------------------
+
+def score_backtest(spark: SparkSession, data_dir: str, moment: dt.datetime = history.AS_OF_DEFAULT) -> DataFrame:
+    """How zones developed after ``moment``, by bands of their score at that time."""
+    return foresight.score_backtest(read_table(spark, data_dir, "place_sightings"),
+                                    read_table(spark, data_dir, "cell_contours"), moment)
+
+
+def score_change_causes(spark: SparkSession, data_dir: str,
+                        moments: tuple[dt.datetime, dt.datetime] = foresight.CAUSES_DEFAULT) -> DataFrame:
+    """Each zone's score change between two moments, split into its own part and the market's."""
+    return foresight.score_change_causes(read_table(spark, data_dir, "place_sightings"),
+                                         read_table(spark, data_dir, "cell_contours"), *moments)

@@ -199,17 +199,19 @@ def latest_response_per_probe(responses: DataFrame) -> DataFrame:
     return latest_per_key(ok, "probe_id", ts="requested_at", tie="response_seq")
 
 
+def is_answer() -> Column:
+    """A usable call whose body is a JSON object, also one without places."""
+    body = F.try_parse_json("body")
+    return (outcome() == "ok") & F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
+
+
 def unanswered_probes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Requested probes that no search call has answered yet, with what their calls came to.
 
-    An answer is a usable call whose body is a JSON object, also one without
-    places.  ``last_outcome`` is that of the latest call; 'ok' there means an
-    unusable body.
+    ``last_outcome`` is that of the latest call; 'ok' there means an unusable body.
     """
-    body = F.try_parse_json("body")
-    answered = (outcome() == "ok") & F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
     calls = responses.groupBy("probe_id").agg(
-        F.count("*").alias("attempts"), F.max(answered).alias("answered"),
+        F.count("*").alias("attempts"), F.max(is_answer()).alias("answered"),
         F.max_by(outcome(), F.struct("requested_at", "response_seq")).alias("last_outcome"))
     return (prepare_probes(requests).join(calls, "probe_id", "left").filter(~F.coalesce("answered", F.lit(False)))
             .select("probe_id", "latitude", "longitude", "radius_m", "place_type",

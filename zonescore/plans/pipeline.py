@@ -11,6 +11,7 @@ resuming a failed run appends nothing twice and reuses the stored rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,19 @@ MART_TABLES = ["stg_restaurants_data", "stg_hex_data", "bayes_metrics", "hex_kpi
                "restaurants_competitiveness", "restaurant_points"]
 
 
-def rebuild_marts(spark: SparkSession, sightings: DataFrame, contours: DataFrame, out_root: str) -> DataFrame:
-    """Rebuild the six marts under ``out_root`` from the raw logs; (table_name, row_count) per mart."""
+def rebuild_marts(spark: SparkSession, sightings: DataFrame, contours: DataFrame, out_root: str,
+                  database: str | None = None) -> DataFrame:
+    """Rebuild the six marts under ``out_root`` from the raw logs; (table_name, row_count) per mart.
+
+    With ``database`` they go to a new folder there, and the tables of that
+    catalog database show the new marts once all six are finished.  Until then,
+    and after a stopped rebuild, they show the old ones.
+    """
     counts = []
+    root = out_root if database is None else f"{out_root}/{uuid.uuid4().hex}"
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        path = f"{out_root}/{name}"
+        path = f"{root}/{name}"
         counts.append((name, tables.replace_table(df, path)))
         return spark.read.parquet(path)
 
@@ -40,6 +48,9 @@ def rebuild_marts(spark: SparkSession, sightings: DataFrame, contours: DataFrame
     kpis = store("hex_kpis", marts.cell_kpis_from_metrics(metrics))
     zones = store("restaurants_competitiveness", marts.zone_scores(kpis, cells))
     store("restaurant_points", marts.place_points(staged, zones))
+    if database is not None:
+        for name, _ in counts:
+            tables.point_table(spark, f"{database}.{name}", f"{root}/{name}")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

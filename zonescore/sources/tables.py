@@ -112,6 +112,16 @@ def replace_table(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the catalog table ``name`` show the Parquet folder ``path``; the folder it showed before stays."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+        return
+    literal = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{literal}'")
+    spark.catalog.refreshTable(name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm
