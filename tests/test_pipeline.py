@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
 from zonescore import jobs
 from zonescore.plans import marts, pipeline, pipeline_sql
@@ -84,7 +87,7 @@ def test_response_refresh_scores_the_grown_logs(spark, small_dir, tmp_path):
 
 
 def test_catalog_tables_show_only_finished_rebuilds(spark, small_dir, tmp_path):
-    sightings, contours = (read_table(spark, small_dir, name) for name in ("place_sightings", "cell_contours"))
+    sightings, contours = (tables.read_table(spark, small_dir, name) for name in ("place_sightings", "cell_contours"))
     half = sightings.filter("id % 2 = 0")
     pipeline.rebuild_marts(spark, half, contours, str(tmp_path), "default")
     shown = lambda name: spark.table(f"default.{name}").toPandas()
