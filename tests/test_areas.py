@@ -7,8 +7,8 @@ from tests.compare import assert_same_rows
 from zonescore import jobs
 from zonescore.functions import grid
 from zonescore.operators import polygons
-from zonescore.plans import areas_sql, marts
-from zonescore.sources.tables import PLACE_CATALOGUE
+from zonescore.plans import areas, areas_sql, marts
+from zonescore.sources.tables import PLACE_CATALOGUE, PLACE_SIGHTINGS
 
 CASES = [
     ("build_polygons", jobs.build_polygons, areas_sql.BUILD_POLYGONS_SQL),
@@ -98,3 +98,15 @@ def test_each_area_is_scored_like_a_population_of_its_own(spark, small_dir):
     alone = marts.zone_scores(marts.cell_kpis(staged.join(members.filter(F.col("area_id") == int(area)), "id_location")),
                               cells)
     assert_same_rows(alone.select(*columns), every.loc[every["area_id"] == area, columns], tol=1e-9)
+
+
+def test_ring_test_stays_out_of_join_conditions(spark):
+    """Spark may infer a filter on the areas alone from a condition that also reads the points."""
+    corners = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 0.0)]
+    rings = spark.createDataFrame([(1, corners)], "area_id long, vertices array<struct<lat:double,lon:double>>")
+    places = [(i, lat, 0.5, None, None, "x", None, ["restaurant"], None) for i, lat in (("in", 0.5), ("seen", 0.6), ("out", 2.0))]
+    seen = spark.createDataFrame([(1, "seen", 0.6, 0.5, None, None, "x", None, "h", None)], PLACE_SIGHTINGS)
+    found = areas.unseen_places(rings, spark.createDataFrame(places, PLACE_CATALOGUE), seen)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert len(joins) == 2 and not any("aggregate(" in line for line in joins)
+    assert [tuple(r) for r in found.collect()] == [(1, "in")]

@@ -87,9 +87,11 @@ def points_in_areas(points: DataFrame, rings: DataFrame, lat: str = "latitude",
     pts = (points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
            .withColumn("_ty", _tile(F.col(lat), tile_deg))
            .withColumn("_tx", _tile(F.col(lon), tile_deg)))
-    joined = pts.join(tiles, ["_ty", "_tx"])
-    return joined.filter(point_in_ring(F.col(lat), F.col(lon), F.col("vertices"))) \
-        .drop("_ty", "_tx", "vertices")
+    # As a filter, the test would become part of the join's condition, from which Spark can infer a
+    # filter on the areas alone that reads columns they lack.  Behind a generator it stays where it is.
+    inside = F.when(point_in_ring(F.col(lat), F.col(lon), F.col("vertices")), F.array(F.lit(True)))
+    return (pts.join(tiles, ["_ty", "_tx"]).withColumn("_inside", F.explode_outer(inside))
+            .filter("_inside").drop("_ty", "_tx", "vertices", "_inside"))
 
 
 def cover_polygons(rings: DataFrame, edge_m: float = grid.DEFAULT_EDGE_M,
