@@ -38,3 +38,16 @@ def test_values_that_return_start_a_new_period(spark):
     assert [(r["place_name"], r["valid_from"], r["valid_to"]) for r in got] == [
         ("a", day(1, 8), day(1, 12)), ("b", day(1, 12), day(2, 2)), (None, day(2, 2), day(2, 4)), ("a", day(2, 4), None)]
     assert {r["hasdelivery"] for r in got} == {0}
+
+
+def test_places_with_many_sightings_get_the_same_periods(spark, small_dir):
+    sightings = read_table(spark, small_dir, "place_sightings")
+    assert_same_rows(periods.place_history(sightings, crowded=20), periods.place_history(sightings).toPandas())
+
+
+def test_rows_are_shuffled_whole_only_once(spark, small_dir):
+    """Both windows and the grouping of a place's rows use one shuffle by place."""
+    rows = read_table(spark, small_dir, "place_sightings")
+    usual = periods._periods(rows.select("id_location", "inserted_at", "id", F.struct("rating").alias("state"))
+                             .repartition("id_location"), periods._beside)
+    assert usual._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

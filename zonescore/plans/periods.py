@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonescore.plans.marts import delivery_flag
 
+#: Places with more sightings than this are spread over tasks by day; the others stay whole.
+CROWDED = 100_000
 VALUES = ["latitude", "longitude", "rating", "userratingcount", "place_name", "hasdelivery", "hex_id"]
 
 
+def _beside(rows: DataFrame, value: str, order: str, out: str, step: int) -> DataFrame:
+    """Add the ``value`` of the place's previous (step -1) or next (step 1) row in ``order``, null at the end."""
+    return rows.withColumn(out, F.lag(value, -step).over(Window.partitionBy("id_location").orderBy(order)))
+
+
 def _across_days(rows: DataFrame, value: str, order: str, out: str, step: int) -> DataFrame:
-    """Add the ``value`` of the place's previous (step -1) or next (step 1) row in ``order``, null at the end.
+    """The same as ``_beside`` for places that hold a large share of the log.
 
     Rows are ordered within a place's day, and days pass on their last or first
     value, so a place that holds a large share of the log is spread over as many
@@ -27,22 +36,33 @@ def _across_days(rows: DataFrame, value: str, order: str, out: str, step: int) -
             .withColumn(out, F.coalesce("_near", "_edge")[value]).drop("_near", "_edge"))
 
 
-def place_history(sightings: DataFrame) -> DataFrame:
+def _periods(rows: DataFrame, beside: Callable[..., DataFrame]) -> DataFrame:
+    """Periods of equal state; ``beside`` adds a value of the row before or after."""
+    states = (rows.groupBy("id_location", "inserted_at").agg(F.max_by("state", F.col("id")).alias("state"))
+              .withColumn("day", F.to_date("inserted_at")))
+    known = beside(states, "state", "inserted_at", "before", -1)
+    changes = known.filter(F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+    periods = beside(changes.withColumn("valid_from", F.col("inserted_at")), "valid_from", "inserted_at", "valid_to", 1)
+    return periods.select("id_location", "valid_from", "valid_to", "state.*")
+
+
+def place_history(sightings: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """One row per place and period in which its recorded values stayed the same.
 
     Of rows with equal load time the highest id counts; rows without a load
     time are left out.  ``valid_to`` is the start of the place's next period and
     null for the last.  The values at any moment are in the period with
     valid_from <= moment and a later or no valid_to.
+
+    The log is shuffled once, by place.  Only places with more than ``crowded``
+    sightings, of which there can't be many, take the longer way by days.
     """
     values = F.struct(*[delivery_flag(c).alias(c) if c == "hasdelivery" else F.col(c) for c in VALUES])
-    states = (sightings.filter("inserted_at is not null").groupBy("id_location", "inserted_at")
-              .agg(F.max_by(values, F.col("id")).alias("state"))
-              .withColumn("day", F.to_date("inserted_at")))
-    known = _across_days(states, "state", "inserted_at", "before", -1)
-    changes = known.filter(F.col("before").isNull() | ~F.col("state").eqNullSafe(F.col("before"))).drop("before")
-    periods = _across_days(changes.withColumn("valid_from", F.col("inserted_at")), "valid_from", "inserted_at", "valid_to", 1)
-    return periods.select("id_location", "valid_from", "valid_to", "state.*")
+    rows = (sightings.filter("inserted_at is not null and id_location is not null")
+            .select("id_location", "inserted_at", "id", values.alias("state")))
+    large = F.broadcast(rows.groupBy("id_location").count().filter(F.col("count") > crowded).select("id_location"))
+    usual = rows.join(large, "id_location", "left_anti").repartition("id_location")
+    return _periods(usual, _beside).unionByName(_periods(rows.join(large, "id_location", "left_semi"), _across_days))
 
 
 PLACE_HISTORY_SQL = """
