@@ -109,30 +109,31 @@ def _features(candidates: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates.withColumns(made))
 
 
-def _train(scored: DataFrame, most: int, precision: float) -> tuple[Model, float] | None:
-    """Trees and their threshold, from at most about ``most`` candidates; None without both kinds of example.
+def _train(scored: DataFrame, precision: float) -> tuple[Model, float] | None:
+    """Trees and their threshold, from all candidates; None without both kinds of example.
 
     Candidates that only touch a base span are neither kind, nor are those
-    without proof where many written alike have it.
+    without proof where many written alike have it.  Examples with equal
+    features count as one of their joint weight, which keeps the fit small.
     """
-    scored = scored.filter("not meets or label = 1")
-    counts = {r["label"]: r["count"] for r in scored.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None
-    share = F.lit(min(1.0, most / sum(counts.values())))
-    picked = F.pmod(F.xxhash64("value", "before"), F.lit(1_000_000))
-    sample = scored.filter(picked < share * 1_000_000).withColumn("held", picked % 4 == 0)
-    alike = F.regexp_replace("value", "[0-9]", "9").alias("alike")
-    sample = stored(sample.select("label", "features", "held", "meets", alike), "pii-sample")
-    proven = sample.groupBy("alike").agg(F.avg("label").alias("share")).filter(F.col("share") >= PROVEN_SHARE)
-    sample = sample.filter("label = 1").unionByName(sample.filter("label = 0").join(proven, "alike", "left_anti"))
-    fit = sample.filter("not held")
+    kind = [*FEATURES, "label", "held", "meets"]
+    held = F.pmod(F.xxhash64("value", "before"), F.lit(4)) == 0
+    alike = F.regexp_replace("value", "[0-9]", "9")
+    seen = stored(scored.filter("not meets or label = 1").withColumns({"held": held, "alike": alike})
+                   .groupBy(*kind, "alike").agg(F.count("*").alias("n")), "pii-examples")
+    proven = (seen.groupBy("alike").agg((F.sum(F.col("label") * F.col("n")) / F.sum("n")).alias("share"))
+              .filter(F.col("share") >= PROVEN_SHARE))
+    chosen = seen.filter("label = 1").unionByName(seen.filter("label = 0").join(proven, "alike", "left_anti"))
+    examples = stored(chosen.groupBy(*kind).agg(F.sum("n").cast("double").alias("weight")),
+                      "pii-weights")
+    examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    fit = examples.filter("not held")
     if fit.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=8, maxDepth=3, seed=7).fit(fit)
+    model = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, seed=7).fit(fit)
     p = F.round(vector_to_array("probability")[1], 2)
-    steps = (model.transform(sample.filter("held and not meets")).groupBy(p.alias("p"))
-             .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("p")).collect())
+    steps = (model.transform(examples.filter("held and not meets")).groupBy(p.alias("p"))
+             .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("p")).collect())
     right = every = 0.0
     threshold = 1.01
     for row in steps:  # at most 101 steps of probability
@@ -142,14 +143,14 @@ def _train(scored: DataFrame, most: int, precision: float) -> tuple[Model, float
     return model, max(0.5, threshold)
 
 
-def find_personal_data(documents: DataFrame, most_examples: int = 20_000, precision: float = 0.99) -> DataFrame:
+def find_personal_data(documents: DataFrame, precision: float = 0.99) -> DataFrame:
     """(doc_id, base, added): spans of fixed formats and of accepted candidates.
 
     A span is (rank, from, to, kind); places count code points and the end is
     exclusive.  ``base`` is ordered by kind, then place.  Added spans have kind
     ``other``, overlap no base span, and where accepted candidates overlap
-    each other only the first of the longest stays.  The trees are fitted on
-    about ``most_examples`` candidates at most.  A null text has no spans.
+    each other only the first of the longest stays.  The trees and their
+    threshold come from all candidates.  A null text has no spans.
     Every input row gives one row; rows that repeat a doc_id share the added
     spans that both texts have room for.
     """
@@ -166,7 +167,7 @@ def find_personal_data(documents: DataFrame, most_examples: int = 20_000, precis
     candidates = (rows.select("doc_id", "base", F.explode("proposed").alias("c"))
                   .select("doc_id", meets.alias("meets"), proof.cast("double").alias("label"), F.col("c.*")))
     scored = _features(candidates)
-    trained = _train(scored, most_examples, precision)
+    trained = _train(scored, precision)
     none = F.array().cast("array<struct<rank:int,from:int,to:int,kind:string>>")
     if trained is None:
         return rows.select("doc_id", "base", none.alias("added"))
