@@ -100,3 +100,17 @@ def test_counts_equal_all_pairs(spark, centre):
     got = boxes.count_within(spark.createDataFrame(probes, "id long, latitude double, longitude double, radius_m double, place_type string"),
                              spark.createDataFrame(places, "place_type string, latitude double, longitude double"), ["id"])
     assert {r["id"]: (r["places"], r["one_point"]) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("centre", [(-12.0, -77.0), (0.0, 180.0)])
+def test_pairs_in_range_equal_all_pairs(spark, centre):
+    rng = random.Random(3)
+    places, probes = cloud(rng, 150, *centre, 300), cloud(rng, 40, *centre, 300)
+    radii = [float(rng.choice([0, 40, 250, 1000])) for _ in probes]
+    got = boxes.pairs_within(spark.createDataFrame([(i, *p, r) for i, (p, r) in enumerate(zip(probes, radii))],
+                                                   "probe int, latitude double, longitude double, radius_m double"),
+                             spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "place int, latitude double, longitude double"),
+                             ["probe"], ["place"], only=F.col("place") > F.col("probe"))
+    want = {(i, j) for i, a in enumerate(probes) for j, b in enumerate(places) if j > i and metres(a, b) <= radii[i]}
+    rows = got.collect()
+    assert want and len(rows) == len(want) and {(r["probe"], r["place"]) for r in rows} == want

@@ -40,14 +40,20 @@ def test_values_that_return_start_a_new_period(spark):
     assert {r["hasdelivery"] for r in got} == {0}
 
 
-def test_places_with_many_sightings_get_the_same_periods(spark, small_dir):
-    sightings = read_table(spark, small_dir, "place_sightings")
-    assert_same_rows(periods.place_history(sightings, crowded=20), periods.place_history(sightings).toPandas())
+def _log(spark):
+    """Made-up sightings: one place on many days, and ten places on a few."""
+    start = dt.datetime(2025, 1, 1)
+    rows = [(i, "often" if i % 3 else f"p{i % 10}", 1.0, 2.0, float(i // 4 % 3), None, "x", None, "h", start + dt.timedelta(hours=7 * i))
+            for i in range(300)]
+    return spark.createDataFrame(rows, PLACE_SIGHTINGS)
+
+
+def test_places_with_many_sightings_get_the_same_periods(spark):
+    assert_same_rows(periods.place_history(_log(spark), crowded=50), periods.place_history(_log(spark)).toPandas())
 
 
-def test_rows_are_shuffled_whole_only_once(spark, small_dir):
+def test_rows_are_shuffled_whole_only_once(spark):
     """Both windows and the grouping of a place's rows use one shuffle by place."""
-    rows = read_table(spark, small_dir, "place_sightings")
-    usual = periods._periods(rows.select("id_location", "inserted_at", "id", F.struct("rating").alias("state"))
-                             .repartition("id_location"), periods._beside)
-    assert usual._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    rows = _log(spark).select("id_location", "inserted_at", "id", F.struct("rating").alias("state")).repartition("id_location")
+    plan = periods._periods(rows, periods._beside)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
