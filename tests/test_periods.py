@@ -57,3 +57,22 @@ def test_rows_are_shuffled_whole_only_once(spark):
     rows = _log(spark).select("id_location", "inserted_at", "id", F.struct("rating").alias("state")).repartition("id_location")
     plan = periods._periods(rows, periods._beside)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_values_not_asked_for_start_periods_but_stay_where_they_are(spark):
+    """Only their hash is shuffled, and it tells a null rating from a null count."""
+    day = lambda d: dt.datetime(2025, 1, d)
+    seen = [(None, 0, "a"), (0.0, None, "a"), (0.0, None, "a"), (0.0, None, None), (0.0, None, "b")]
+    rows = [(i, "p", 1.0, 2.0, rating, count, name, None, "h", day(i + 1)) for i, (rating, count, name) in enumerate(seen)]
+    log = spark.createDataFrame(rows, PLACE_SIGHTINGS).unionByName(_log(spark))
+    cells = periods.place_history(log, crowded=50, columns=["hex_id"])
+    assert_same_rows(cells, periods.place_history(log).select(*cells.columns).toPandas())
+    assert cells.columns == ["id_location", "valid_from", "valid_to", "hex_id"]
+
+
+def test_cell_changes_move_no_names(spark):
+    def moved(**options):
+        plan = periods.place_history(_log(spark), **options)._jdf.queryExecution().analyzed().toString()
+        return next(x for x in plan.splitlines() if "struct(" in x and "AS state" in x)
+
+    assert "place_name, place_name" in moved() and "place_name, place_name" not in moved(columns=["hex_id"])

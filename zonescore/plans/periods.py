@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def _periods(rows: DataFrame, beside: Callable[..., DataFrame]) -> DataFrame:
     return periods.select("id_location", "valid_from", "valid_to", "state.*")
 
 
-def place_history(sightings: DataFrame, crowded: int = CROWDED) -> DataFrame:
+def place_history(sightings: DataFrame, crowded: int = CROWDED, columns: Sequence[str] = VALUES) -> DataFrame:
     """One row per place and period in which its recorded values stayed the same.
 
     Of rows with equal load time the highest id counts; rows without a load
@@ -56,13 +56,20 @@ def place_history(sightings: DataFrame, crowded: int = CROWDED) -> DataFrame:
 
     The log is shuffled once, by place.  Only places with more than ``crowded``
     sightings, of which there can't be many, take the longer way by days.
+    ``columns`` names the values to return; the others still start periods,
+    but only their common hash is moved.
     """
-    values = F.struct(*[delivery_flag(c).alias(c) if c == "hasdelivery" else F.col(c) for c in VALUES])
+    value = {c: delivery_flag(c).alias(c) if c == "hasdelivery" else F.col(c) for c in VALUES}
+    others = [x for c, x in value.items() if c not in columns]
+    # Hashes pass over nulls, so it also takes which values are null.
+    digest = [F.xxhash64(*others, *[x.isNull() for x in others]).alias("_others")] if others else []
+    values = F.struct(*[value[c] for c in columns], *digest)
     rows = (sightings.filter("inserted_at is not null and id_location is not null")
             .select("id_location", "inserted_at", "id", values.alias("state")))
     large = F.broadcast(rows.groupBy("id_location").count().filter(F.col("count") > crowded).select("id_location"))
     usual = rows.join(large, "id_location", "left_anti").repartition("id_location")
-    return _periods(usual, _beside).unionByName(_periods(rows.join(large, "id_location", "left_semi"), _across_days))
+    return (_periods(usual, _beside).unionByName(_periods(rows.join(large, "id_location", "left_semi"), _across_days))
+            .drop("_others"))
 
 
 PLACE_HISTORY_SQL = """
