@@ -9,16 +9,22 @@ chosen run that stands earlier in the corpus is deleted; that one earlier place
 proves the repeat, so the parts of a passage may have first stood in different
 documents.
 
-Every repeated passage of ``RUN_WORDS + CHOSEN_FROM - 1`` words is thus found,
-and at most ``CHOSEN_FROM - 1`` words stay at each of its ends.  Shorter ones,
-down to ``RUN_WORDS`` words, are found if one of their runs is chosen.
+Matches are then extended both ways, word by word, for as long as the text
+around the earlier place is the same.  Inside a passage the chosen runs already
+overlap, so only its outermost runs are followed.  They go on for less than
+``CHOSEN_FROM`` words: a longer common stretch would have chosen another run.
+
+Every repeated passage of ``RUN_WORDS + CHOSEN_FROM - 1`` words is thus found.
+Shorter ones, down to ``RUN_WORDS`` words, are found if one of their runs is chosen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonescore.session import ensure_checkpoint_dir
+
 RUN_WORDS = 25
 CHOSEN_FROM = 8
 #: Low bits of a run's rank that hold its place; the others come from the hash.
@@ -53,22 +59,71 @@ def _fingerprints(documents: DataFrame) -> DataFrame:
             .select("doc_id", F.explode_outer("prints").alias("x")).filter("x is not null").select("doc_id", "x.*"))
 
 
+def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """(text_id, place, left, near): the words before (``left``) or after each place, nearest first."""
+    near = CHOSEN_FROM - 1
+    wanted = places.groupBy("text_id").agg(F.collect_set(F.struct("place", "left")).alias("places"))
+    texts = documents.filter("doc_id is not null").select("doc_id", "text")
+    words = texts.join(wanted, F.col("doc_id") == F.col("text_id")).select("text_id", "places", _words(F.col("text")).alias("words"))
+    before = lambda at: F.reverse(F.slice("words", F.greatest(at - near, F.lit(0)) + 1, F.least(at, F.lit(near))))
+    # A plain explode would add a filter that computes all of this once more.
+    return words.select("text_id", F.explode_outer(F.transform("places", lambda x: F.struct(
+        x["place"].alias("place"), x["left"].alias("left"),
+        F.when(x["left"], before(x["place"])).otherwise(F.slice("words", x["place"] + 1, near)).alias("near")))).alias("x")) \
+        .filter("x is not null").select("text_id", "x.*")
+
+
+def _in_common(a: str, b: str) -> Column:
+    """How many words two lists share before they differ."""
+    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    return F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.size(same)).cast("int")
+
+
+def _extended(documents: DataFrame, runs: DataFrame) -> DataFrame:
+    """Runs (doc_id, from, to) with each end moved on while the words agree with those around the earlier place.
+
+    ``open`` and ``close`` are the earlier places (doc_id, at) of the two ends.
+    """
+    side = lambda left, at, first: [F.struct(F.lit(left).alias("left"), F.lit(own).alias("own"), i.alias("text_id"), x.alias("place"))
+                                    for own, i, x in ((True, F.col("doc_id"), F.col(at)),
+                                                      (False, F.col(f"{first}.doc_id"), F.col(f"{first}.at")))]
+    ends = (runs.select("doc_id", "from", "to", F.explode(F.array(*side(True, "from", "open"), *side(False, "to", "close"))).alias("x"))
+            .select("doc_id", "from", "to", "x.*").checkpoint())
+    near = lambda left, own: F.when((F.col("left") == left) & (F.col("own") == own), F.col("near"))
+    met = (ends.join(_surroundings(documents, ends), ["text_id", "place", "left"]).groupBy("doc_id", "from", "to")
+           .agg(F.max(near(True, True)).alias("before"), F.max(near(True, False)).alias("first_before"),
+                F.max(near(False, True)).alias("after"), F.max(near(False, False)).alias("first_after"),
+                F.count(near(True, False)).alias("n_before"), F.count(near(False, False)).alias("n_after")))
+    # Where several texts share the earlier place's id, it is open which one holds it.
+    more = lambda a, b, n: F.when(F.col(n) == 1, _in_common(a, b)).otherwise(0)
+    return met.select("doc_id", (F.col("from") - more("before", "first_before", "n_before")).alias("from"),
+                      (F.col("to") + more("after", "first_after", "n_after")).alias("to"))
+
+
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """(doc_id, runs): in each document, the runs [from, to) of words that stand earlier in the corpus.
 
     Earlier means a smaller doc_id, or the same one and an earlier place, so
     the first copy of every word of a passage stays.  Runs are in order and apart.
     """
-    # Both steps read the one shuffle of the hashes.
-    prints = _fingerprints(documents).repartition("print")
-    first = (prints.groupBy("print").agg(F.min(F.struct("doc_id", "at")).alias("f"), F.count("*").alias("n"))
-             .filter("n > 1").select("print", F.col("f.doc_id").alias("first_id"), F.col("f.at").alias("first_at")))
-    later = (prints.join(first, "print").filter("doc_id != first_id or at != first_at")
-             .groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("places")))
-    opens = F.filter("places", lambda at, i: (i == 0) | (F.get("places", F.greatest(i - 1, F.lit(0))) + RUN_WORDS < at))
-    closes = F.filter("places", lambda at, i: F.coalesce(F.get("places", i + 1) > at + RUN_WORDS, F.lit(True)))
-    return later.select("doc_id", F.zip_with(opens, closes, lambda a, b: F.struct(
-        a.alias("from"), (b + RUN_WORDS).alias("to"))).alias("runs"))
+    ensure_checkpoint_dir(documents.sparkSession)
+    of_print = Window.partitionBy("print").orderBy("doc_id", "at")
+    later = (_fingerprints(documents).withColumns({"first_id": F.first("doc_id").over(of_print), "first_at": F.first("at").over(of_print)})
+             .filter("doc_id != first_id or at != first_at").drop("print"))
+    in_text = Window.partitionBy("doc_id").orderBy("at")
+    last, following = F.lag("at").over(in_text), F.lead("at").over(in_text)
+    outer = (later.withColumns({"opens": F.coalesce(last + RUN_WORDS < F.col("at"), F.lit(True)),
+                                "closes": F.coalesce(following > F.col("at") + RUN_WORDS, F.lit(True))}).filter("opens or closes"))
+    end = F.struct((F.col("at") + RUN_WORDS).alias("to"), F.struct(
+        F.col("first_id").alias("doc_id"), (F.col("first_at") + RUN_WORDS).alias("at")).alias("close"))
+    runs = (outer.withColumn("end", F.when(F.col("closes"), end).otherwise(F.lead(end).over(in_text))).filter("opens")
+            .select("doc_id", F.col("at").alias("from"), F.struct(F.col("first_id").alias("doc_id"), F.col("first_at").alias("at")).alias("open"), "end.*"))
+    listed = _extended(documents, runs).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("from", "to"))).alias("runs"))
+    # Extended runs may meet; each then opens where none before it reaches, and closes where the next one opens.
+    opens = F.filter("runs", lambda x, i: (i == 0) | (F.get("runs", F.greatest(i - 1, F.lit(0)))["to"] < x["from"]))
+    closes = F.filter("runs", lambda x, i: F.coalesce(F.get("runs", i + 1)["from"] > x["to"], F.lit(True)))
+    return listed.select("doc_id", F.zip_with(opens, closes, lambda a, b: F.struct(
+        a["from"].alias("from"), b["to"].alias("to"))).alias("runs"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -83,7 +138,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     ambiguous = documents.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     runs = repeated_runs(documents).withColumnRenamed("runs", "removed").join(ambiguous, "doc_id", "left_anti")
     none = F.array().cast("array<struct<from:int,to:int>>")
-    joined = (documents.drop("removed", "n_removed").join(runs, "doc_id", "left")
+    texts = documents.drop("removed", "n_removed")
+    # Texts with an id are shuffled once, for this join and for the words around matches.
+    joined = (texts.filter("doc_id is not null").join(runs, "doc_id", "left")
+              .unionByName(texts.filter("doc_id is null"), allowMissingColumns=True)
               .withColumn("_pieces", F.when(F.col("removed").isNotNull(), pieces(F.col("text")))))
     # What stays lies between the end of one run and the start of the next.
     begins = F.concat(F.array(F.lit(0)), F.col("removed.to"))
