@@ -47,16 +47,21 @@ def _fingerprints(documents: DataFrame) -> DataFrame:
     words = texts.select("doc_id", F.transform(_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
     starts = F.slice("words", 1, F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(0)))
     ranks = F.transform(starts, lambda w, i: F.shiftleft(w, _PLACE_BITS).bitwiseOR(i.cast("long")))
-    last = F.greatest(F.size("ranks") - CHOSEN_FROM, F.lit(0))
-    chosen = F.array_union(
-        F.transform(F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice("ranks", i + 1, CHOSEN_FROM))),
-        F.array(F.get("ranks", F.lit(0)), F.get("ranks", F.size("ranks") - 1)))
-    place = lambda rank: rank.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
-    prints = F.transform(F.transform(F.array_compact(chosen), place), lambda at: F.struct(
-        F.xxhash64(F.slice("words", at + 1, RUN_WORDS)).alias("print"), at.alias("at")))
-    # A plain explode would add a filter on the size of ``prints`` that computes all of the above per element.
-    return (words.select("doc_id", "words", ranks.alias("ranks")).select("doc_id", prints.alias("prints"))
-            .select("doc_id", F.explode_outer("prints").alias("x")).filter("x is not null").select("doc_id", "x.*"))
+    # One row per window of neighbouring runs, and one each before and after them for the text's first and last run.
+    # Rows let Spark compile the work per window, which it doesn't inside array functions.  A plain explode would add
+    # a filter that computes all of the above once more.
+    n, i = F.size("ranks"), F.col("i")
+    last = F.greatest(n - CHOSEN_FROM, F.lit(0))
+    windows = (words.select("doc_id", "words", ranks.alias("ranks")).select("doc_id", "words", "ranks", F.explode_outer(
+        F.when(n > 0, F.sequence(F.lit(-1), last + F.least(n - 1, F.lit(1))))).alias("i")))
+    lowest = F.least(*(F.get("ranks", i + k) for k in range(CHOSEN_FROM)))
+    # A window chooses another run than the one before if its lowest has just come in, or the one before's has just left.
+    chosen = (((i == 0) | (lowest == F.get("ranks", i + CHOSEN_FROM - 1)) | (lowest > F.get("ranks", i - 1)))
+              & ~lowest.isin(F.get("ranks", F.lit(0)), F.get("ranks", n - 1)))
+    place = lowest.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
+    return (windows.filter((i < 0) | (i > last) | chosen)
+            .withColumn("at", F.when(i < 0, 0).when(i > last, n - 1).otherwise(place))
+            .select("doc_id", F.xxhash64(F.slice("words", F.col("at") + 1, RUN_WORDS)).alias("print"), "at"))
 
 
 def _surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
